@@ -12,7 +12,7 @@ from jobscope.operators.ordering import (
 )
 from jobscope.operators.ranking import top_k, with_global_position
 from jobscope.operators.stats import attach_stats, table_stats
-from jobscope.operators.storage import checkpoint_dir, materialize
+from jobscope.operators.storage import checkpoint_dir, materialize, scratch_path
 
 __all__ = [
     "attach_stats",
@@ -23,6 +23,7 @@ __all__ = [
     "first_row_per_key",
     "keyed_lookup",
     "materialize",
+    "scratch_path",
     "table_stats",
     "top_k",
     "with_global_position",

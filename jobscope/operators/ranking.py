@@ -34,7 +34,7 @@ def with_global_position(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = materialize(
-        df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+        df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()), "ranged"
     )
     sums = [F.count(F.lit(1)).alias("_n")]
     if running_sum:

@@ -1,31 +1,38 @@
-"""Lineage cuts in the cluster's shared checkpoint folder."""
+"""Lineage cuts: intermediate tables written to the cluster's shared checkpoint folder."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder the session checkpoints into, if any."""
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder the session checkpoints into (`spark.checkpoint.dir`)."""
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    return spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        raise RuntimeError("No checkpoint folder: set spark.checkpoint.dir to a shared folder")
+    return configured
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A fresh path under the checkpoint folder, unique to this call."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/jobscope/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write `df` to the reliable checkpoint folder and continue from the written copy.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write `df` as a Parquet table in the shared checkpoint folder and continue from it.
 
     Used at branch points that several later steps read (the context matrix,
-    the feature table, the scored table): the copy is computed once, survives
-    lost executors, and keeps the plans of later steps short.
+    the fan-out population, the quality rows, the scored table): the table is
+    computed once, survives lost executors (it lives in shared storage, not on
+    an executor), and keeps the plans of later steps short. Reading it back
+    also gives Spark exact sizes for its join choices.
     """
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured:
-            raise RuntimeError(
-                "No checkpoint folder: set spark.checkpoint.dir to a shared folder"
-            )
-        spark.sparkContext.setCheckpointDir(configured)
-    return df.checkpoint(eager=True)
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -384,3 +384,25 @@ def score_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_score_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate medians of quality, wage and age ratio over the scored table."""
     return reports.approx_score_medians(_scored(spark, tables_dir))
+
+
+# ------------------------------------------------------------ streams
+
+def streaming_context_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Context-rating means per occupation maintained by a stream over the work_context rows."""
+    from jobscope.operators.storage import scratch_path
+    from jobscope.streaming import context_matrix_from_updates, run_context_matrix_stream
+
+    run = scratch_path(spark, "context-stream")
+    run_context_matrix_stream(spark, tables_dir, f"{run}/checkpoint", f"{run}/sink").awaitTermination()
+    return context_matrix_from_updates(spark, f"{run}/sink")
+
+
+def streaming_observed_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean observed exposure per occupation kept current by a stream over exposure rows."""
+    from jobscope.operators.storage import scratch_path
+    from jobscope.streaming import observed_exposure_from_updates, run_observed_exposure_stream
+
+    run = scratch_path(spark, "exposure-stream")
+    run_observed_exposure_stream(spark, tables_dir, f"{run}/checkpoint", f"{run}/sink").awaitTermination()
+    return observed_exposure_from_updates(spark, f"{run}/sink")

@@ -39,7 +39,7 @@ def context_scores(sources: SourceSet, weights: IndexWeights = DEFAULT_WEIGHTS)
     """The context matrix with `physical_toll` and `autonomy`, one row per code, written once."""
     matrix = prepare.work_context_matrix(sources.work_context)
     scored = prepare.autonomy_score(prepare.physical_toll(matrix, weights.sitting_relief))
-    return materialize(scored)
+    return materialize(scored, "context")
 
 
 def physical_population(spark: SparkSession, sources: SourceSet, context: DataFrame) -> DataFrame:
@@ -50,7 +50,8 @@ def physical_population(spark: SparkSession, sources: SourceSet, context: DataFr
     rows = materialize(
         context.select("soc", "physical_toll", "autonomy")
         .join(tasks, "soc", "left")
-        .join(strength, "soc", "left")
+        .join(strength, "soc", "left"),
+        "physical",
     )
     st = table_stats(
         rows,
@@ -105,32 +106,37 @@ def feature_table(spark: SparkSession, sources: SourceSet, population: DataFrame
     )
 
 
-def _titles(sources: SourceSet) -> DataFrame:
-    """`soc, c, o`: the crosswalk matching title and the occupation's own normalized title."""
+def title_keys(sources: SourceSet) -> DataFrame:
+    """`soc, c, o` per occupation: the crosswalk matching title and its own normalized title.
+
+    Both title matchers read it.
+    """
     spine = prepare.occupation_spine(sources.occupation_data)
     crosswalk = prepare.title_crosswalk(sources.occupation_crosswalk)
-    return spine.join(crosswalk, "soc", "left").select(
+    keys = spine.join(crosswalk, "soc", "left").select(
         "soc", F.col("title_norm").alias("c"), normalize_title("title").alias("o")
     )
+    return keys
 
 
-def projection_matches(spark: SparkSession, sources: SourceSet) -> DataFrame:
+def projection_matches(spark: SparkSession, sources: SourceSet, titles: DataFrame | None = None) -> DataFrame:
     """`soc, tier, matched_key, pct_emp_change` per occupation by the three-tier title match.
 
     Tier 1 looks up the crosswalk title, where a change of exactly 0 counts as a
     miss; tier 2 the occupation's own title; tier 3 the first projection title,
     in position order, that contains the crosswalk title or is contained in it.
     """
-    titles = _titles(sources)
+    titles = titles if titles is not None else title_keys(sources)
     if sources.employment_projections is None:
         return titles.select(
             "soc", F.lit("none").alias("tier"), F.lit(None).cast("string").alias("matched_key"),
             F.lit(None).cast("double").alias("pct_emp_change"),
         )
-    lookup = materialize(prepare.projection_lookup(sources.employment_projections))
+    lookup = prepare.projection_lookup(sources.employment_projections)
     by_c = lookup.select(F.col("key").alias("c"), F.col("value").alias("vc"))
     by_o = lookup.select(F.col("key").alias("o"), F.col("value").alias("vo"))
-    exact = titles.join(by_c, "c", "left").join(by_o, "o", "left")
+    # Written once: the containment join below reads it several times.
+    exact = materialize(titles.join(by_c, "c", "left").join(by_o, "o", "left"), "projection_exact")
     first_tier = F.col("vc").isNotNull() & (F.col("vc") != 0.0)
     pending = exact.filter(~first_tier & F.col("vo").isNull() & (F.length("c") > 0)).select("c")
     found = first_containment_match(pending, "c", lookup, "key", "value", "position").select(
@@ -153,9 +159,9 @@ def projection_matches(spark: SparkSession, sources: SourceSet) -> DataFrame:
     )
 
 
-def age_matches(spark: SparkSession, sources: SourceSet) -> DataFrame:
+def age_matches(spark: SparkSession, sources: SourceSet, titles: DataFrame | None = None) -> DataFrame:
     """`soc, tier, age_ratio` per occupation: crosswalk title first, then own title (zeros kept)."""
-    titles = _titles(sources)
+    titles = titles if titles is not None else title_keys(sources)
     if sources.age_cells is None:
         return titles.select(
             "soc", F.lit("none").alias("tier"), F.lit(None).cast("double").alias("age_ratio")
@@ -183,9 +189,10 @@ def quality_rows(
     context = context_scores(sources, weights)
     population = physical_population(spark, sources, context)
     features = feature_table(spark, sources, population)
-    outlook = projection_matches(spark, sources).select("soc", "pct_emp_change")
-    ages = age_matches(spark, sources).select("soc", "age_ratio")
-    rows = materialize(features.join(outlook, "soc", "left").join(ages, "soc", "left"))
+    titles = title_keys(sources)
+    outlook = projection_matches(spark, sources, titles).select("soc", "pct_emp_change")
+    ages = age_matches(spark, sources, titles).select("soc", "age_ratio")
+    rows = materialize(features.join(outlook, "soc", "left").join(ages, "soc", "left"), "features")
 
     change = F.coalesce(F.col("pct_emp_change"), F.lit(0.0))
     st = table_stats(
@@ -297,4 +304,4 @@ def scored_rows(
     )
     keep = [c for c in SCORED_COLUMNS if c != "soc"] + ["_spine_ord"]
     first = first_row_per_key(rows, ["soc"], "_ord", keep)
-    return materialize(first.select(*SCORED_COLUMNS, "_spine_ord"))
+    return materialize(first.select(*SCORED_COLUMNS, "_spine_ord"), "scored")

@@ -8,8 +8,10 @@ which Spark reads alongside the data without disturbing filter pushdown.
 
 from __future__ import annotations
 
+import logging
 import os
-from dataclasses import dataclass, fields
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +23,7 @@ EXPOSURE_OBSERVED = "observed_exposure"
 EXPOSURE_RATED = "rated_exposure"
 
 _S, _D, _I = T.StringType(), T.DoubleType(), T.IntegerType()
+_log = logging.getLogger(__name__)
 
 
 def _schema(*cols: tuple[str, T.DataType]) -> T.StructType:
@@ -129,61 +132,74 @@ def empty_source(spark: SparkSession, spec: SourceSpec) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-@dataclass(frozen=True)
 class SourceSet:
-    """The sources one run reads. Optional sources that are absent are None."""
-
-    occupation_data: DataFrame
-    work_context: DataFrame
-    work_activities: DataFrame
-    job_zones: DataFrame
-    oes_wages: DataFrame
-    occupation_crosswalk: DataFrame
-    abilities: DataFrame | None = None
-    employment_projections: DataFrame | None = None
-    age_cells: DataFrame | None = None
-    observed_exposure: DataFrame | None = None
-    rated_exposure: DataFrame | None = None
+    """The sources one run reads, opened on first use.
+
+    A required source that is missing or lacks a column it must have raises;
+    an optional one becomes None, and the reason is logged.
+    """
+
+    def __init__(self, reader: Callable[[str], tuple[DataFrame | None, list[str]]]):
+        self._reader = reader
+        self._opened: dict[str, DataFrame | None] = {}
+
+    def get(self, name: str) -> DataFrame | None:
+        if name not in self._opened:
+            df, problems = self._reader(name)
+            spec = SOURCES[name]
+            if df is None or problems:
+                if not spec.optional:
+                    raise ValueError(f"Required source {name} is not usable: {problems}")
+                _log.warning("Optional source %s skipped: %s", name, problems)
+                df = None
+            self._opened[name] = df
+        return self._opened[name]
+
+    def check_all(self) -> dict[str, DataFrame | None]:
+        """Open every source; fails on the first required source that is unusable."""
+        return {name: self.get(name) for name in SOURCES}
 
     def exposure_source(self) -> str:
         """The exposure table that feeds the whole run: observed usage if usable, else rated."""
-        if self.observed_exposure is not None:
+        if self.get(EXPOSURE_OBSERVED) is not None:
             return EXPOSURE_OBSERVED
-        if self.rated_exposure is not None:
+        if self.get(EXPOSURE_RATED) is not None:
             return EXPOSURE_RATED
         raise ValueError("No usable AI-exposure source: need observed_exposure or rated_exposure")
 
 
-def _assemble(found: dict[str, DataFrame | None], problems: dict[str, list[str]]) -> SourceSet:
-    for name, spec in SOURCES.items():
-        if found.get(name) is None and not spec.optional:
-            raise ValueError(f"Required source {name} is missing: {problems.get(name)}")
-        if problems.get(name) and found.get(name) is not None and not spec.optional:
-            raise ValueError(f"Required source {name} is not usable: {problems[name]}")
-    usable = {n: (df if df is not None and not problems.get(n) else None) for n, df in found.items()}
-    return SourceSet(**{f.name: usable.get(f.name) for f in fields(SourceSet)})
+def _source_property(name: str) -> property:
+    return property(lambda self: self.get(name), doc=f"The `{name}` source, or None when optional and absent.")
+
+
+for _name in SOURCES:
+    setattr(SourceSet, _name, _source_property(_name))
 
 
 def load_sources(spark: SparkSession, tables_dir: str) -> SourceSet:
-    """Read every source `<tables_dir>/<name>.parquet`; fail if a required one is missing."""
-    found, problems = {}, {}
-    for name, spec in SOURCES.items():
-        found[name], problems[name] = read_source(spark, os.path.join(tables_dir, f"{name}.parquet"), spec)
-    return _assemble(found, problems)
+    """Sources `<tables_dir>/<name>.parquet`, each read with its declared schema on first use."""
+
+    def reader(name: str):
+        return read_source(spark, os.path.join(tables_dir, f"{name}.parquet"), SOURCES[name])
+
+    return SourceSet(reader)
 
 
 def load_landed_sources(spark: SparkSession, landed_dir: str) -> SourceSet:
-    """Read the typed copies written by `land_raw_sources`, restoring their stored order."""
-    found, problems = {}, {}
-    for name, spec in SOURCES.items():
+    """The typed copies written by `land_raw_sources`, with their stored order restored."""
+
+    def reader(name: str):
+        spec = SOURCES[name]
         try:
             df = spark.read.parquet(os.path.join(landed_dir, name))
         except AnalysisException as exc:
-            found[name], problems[name] = None, [str(exc.getErrorClass())]
-            continue
-        found[name] = df.select(
+            return None, [f"{name}: not landed ({exc.getErrorClass()})"]
+        problems = [] if "_file" in df.columns else [f"{name}: landed copy has no stored order"]
+        if problems:
+            return None, problems
+        return df.select(
             *[F.col(f.name) for f in spec.schema.fields],
             F.struct(F.col("_file").alias("file"), F.col("_pos").alias("pos")).alias(ORDER),
-        )
-        problems[name] = []
-    return _assemble(found, problems)
+        ), []
+
+    return SourceSet(reader)
