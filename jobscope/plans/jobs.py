@@ -57,7 +57,7 @@ def default_output_dir(spark: SparkSession, tables_dir: str) -> str:
 
 def _write_table(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def read_written_table(spark: SparkSession, path: str) -> DataFrame:
