@@ -116,7 +116,7 @@ def read_source(spark: SparkSession, location: str, spec: SourceSpec) -> tuple[D
     try:
         raw = spark.read.parquet(location)
     except AnalysisException as exc:
-        return None, [f"{spec.name}: cannot read {location}: {exc.getErrorClass() or exc}"]
+        return None, [f"{spec.name}: cannot read {location}: {exc.getCondition() or exc}"]
     problems = check_columns(raw, spec)
     ordered = raw.withColumn(
         ORDER,
@@ -193,7 +193,7 @@ def load_landed_sources(spark: SparkSession, landed_dir: str) -> SourceSet:
         try:
             df = spark.read.parquet(os.path.join(landed_dir, name))
         except AnalysisException as exc:
-            return None, [f"{name}: not landed ({exc.getErrorClass()})"]
+            return None, [f"{name}: not landed ({exc.getCondition()})"]
         problems = [] if "_file" in df.columns else [f"{name}: landed copy has no stored order"]
         if problems:
             return None, problems
