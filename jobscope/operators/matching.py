@@ -5,6 +5,10 @@ each needle is probed with its rarest n-gram: an equi-join on that gram yields
 the candidates, and `contains` confirms them. Needles shorter than n are probed
 with their whole text, which the haystack index holds as a gram of that length.
 The result is exact; the join is a shuffle on the gram, never a cartesian product.
+
+When both sides are proven small (the count of query texts times the count of
+keys is at most `pair_budget`), the keys are broadcast and matched with a
+nested-loop condition instead, which needs far fewer stages.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 GRAM = 4
+PAIR_BUDGET = 20_000_000
 
 
 def _grams_of_length(text: Column, k: int) -> Column:
@@ -70,18 +75,32 @@ def containment_pairs(
 
 
 def first_containment_match(
-    queries: DataFrame, query: str, keys: DataFrame, key: str, value: str, position: str, n: int = GRAM
+    queries: DataFrame, query: str, keys: DataFrame, key: str, value: str, position: str,
+    n: int = GRAM, pair_budget: int = PAIR_BUDGET,
 ) -> DataFrame:
     """For each query text, the key of least `position` that contains it or is contained in it.
 
-    `queries` holds distinct query texts; `keys` holds distinct keys with their
-    value and position. Returns `query, key, value` for queries with a match.
+    `queries` holds query texts (repeats are ignored); `keys` holds distinct keys
+    with their value and position. Null and empty texts match nothing. Returns
+    `query, key, value` for queries with a match.
     """
-    q = queries.select(F.col(query).alias("_q")).distinct()
-    k = keys.select(F.col(key).alias("_k"), F.col(value).alias("_v"), F.col(position).alias("_p"))
-    key_holds_query = containment_pairs(q, "_q", k, "_k", n)
-    query_holds_key = containment_pairs(k, "_k", q, "_q", n)
-    pairs = key_holds_query.select("_q", "_k", "_v", "_p").unionByName(query_holds_key.select("_q", "_k", "_v", "_p"))
+    q = queries.select(F.col(query).alias("_q")).filter(F.length("_q") > 0).distinct()
+    k = keys.select(F.col(key).alias("_k"), F.col(value).alias("_v"), F.col(position).alias("_p")).filter(
+        F.length("_k") > 0
+    )
+    n_keys = k.count()
+    if n_keys == 0:
+        pairs = q.select("_q", F.lit(None).cast("string").alias("_k"), F.lit(None).alias("_v"), F.lit(None).alias("_p")).limit(0)
+    elif n_keys * q.count() <= pair_budget:
+        # Both sides counted: at most `pair_budget` comparisons, and the broadcast
+        # side holds at most that many keys.
+        pairs = q.join(F.broadcast(k), F.col("_k").contains(F.col("_q")) | F.col("_q").contains(F.col("_k")))
+    else:
+        key_holds_query = containment_pairs(q, "_q", k, "_k", n)
+        query_holds_key = containment_pairs(k, "_k", q, "_q", n)
+        pairs = key_holds_query.select("_q", "_k", "_v", "_p").unionByName(
+            query_holds_key.select("_q", "_k", "_v", "_p")
+        )
     best = pairs.groupBy("_q").agg(F.min_by(F.struct("_k", "_v"), F.col("_p")).alias("_m"))
     return best.select(
         F.col("_q").alias(query), F.col("_m._k").alias(key), F.col("_m._v").alias(value)

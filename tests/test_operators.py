@@ -61,8 +61,10 @@ def test_containment_matches_brute_force(spark, query_texts, key_texts):
     keys = [(k, float(i), (i * 7) % 13) for i, k in enumerate(key_texts)]
     kdf = spark.createDataFrame(keys, "key string, value double, position int")
     qdf = spark.createDataFrame([(q,) for q in query_texts], "c string")
-    got = {r.c: (r.key, r.value) for r in first_containment_match(qdf, "c", kdf, "key", "value", "position", n=3).collect()}
-    assert got == brute_first_match(query_texts, keys)
+    expected = brute_first_match(query_texts, keys)
+    for budget in (0, 10**9):  # blocked equi-join, then the broadcast nested-loop path
+        got = first_containment_match(qdf, "c", kdf, "key", "value", "position", n=3, pair_budget=budget)
+        assert {r.c: (r.key, r.value) for r in got.collect()} == expected
 
 
 def test_global_position_and_running_total(spark):
