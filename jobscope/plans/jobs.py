@@ -80,6 +80,8 @@ def _write_csv(df: DataFrame, path: str, single_file: bool) -> int:
 def land_raw_sources(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read every raw source with its declared schema and land a typed copy with its stored order.
 
+    Each landed row keeps `_ord`, its stored order in the raw source.
+
     Returns `source, rows, usable`. A missing optional source gives 0 rows and
     usable false; a required source that is missing or lacks a column fails the job.
     """
@@ -96,10 +98,7 @@ def land_raw_sources(spark: SparkSession, tables_dir: str, out_dir: str | None =
         if problems:
             summary.append((name, df.count(), False))
             continue
-        landed = df.select(
-            *[F.col(f.name) for f in spec.schema.fields],
-            F.col(f"{ORDER}.file").alias("_file"), F.col(f"{ORDER}.pos").alias("_pos"),
-        )
+        landed = df.select(*[F.col(f.name) for f in spec.schema.fields], ORDER)
         written = _write_table(landed, os.path.join(out_dir, LANDED, name))
         summary.append((name, written.count(), True))
         present[name] = True

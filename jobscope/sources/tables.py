@@ -194,12 +194,8 @@ def load_landed_sources(spark: SparkSession, landed_dir: str) -> SourceSet:
             df = spark.read.parquet(os.path.join(landed_dir, name))
         except AnalysisException as exc:
             return None, [f"{name}: not landed ({exc.getCondition()})"]
-        problems = [] if "_file" in df.columns else [f"{name}: landed copy has no stored order"]
-        if problems:
-            return None, problems
-        return df.select(
-            *[F.col(f.name) for f in spec.schema.fields],
-            F.struct(F.col("_file").alias("file"), F.col("_pos").alias("pos")).alias(ORDER),
-        ), []
+        if ORDER not in df.columns:
+            return None, [f"{name}: landed copy has no stored order"]
+        return df.select(*[F.col(f.name) for f in spec.schema.fields], ORDER), []
 
     return SourceSet(reader)

@@ -25,7 +25,7 @@ def test_land_raw_sources(spark, data_root, scratch):
         "occupation_data", "work_context", "work_activities", "abilities", "job_zones", "oes_wages",
         "occupation_crosswalk", "employment_projections", "age_cells", "observed_exposure", "rated_exposure"}
     landed = spark.read.parquet(os.path.join(scratch, jobs.LANDED, "oes_wages"))
-    assert {"_file", "_pos"} <= set(landed.columns)
+    assert "_ord" in landed.columns
     assert landed.count() == summary["oes_wages"][0]
 
 
