@@ -11,8 +11,21 @@ from pyspark.sql import functions as F
 from jobscope.functions.util import as_col
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def row_mean_sql(names: Sequence[str]) -> str:
+    """SQL text of `row_mean` over plain column names."""
+    total = " + ".join(f"coalesce({_quoted(n)}, 0.0D)" for n in names)
+    present = " + ".join(f"CAST({_quoted(n)} IS NOT NULL AS INT)" for n in names)
+    return f"try_divide({total}, {present})"
+
+
 def row_mean(cols: Sequence[Column | str]) -> Column:
     """Mean across columns of one row, skipping nulls; null when all are null."""
+    if all(isinstance(c, str) for c in cols):
+        return F.expr(row_mean_sql(cols))
     cs = [as_col(c) for c in cols]
     total = reduce(lambda a, b: a + b, [F.coalesce(c, F.lit(0.0)) for c in cs])
     present = reduce(lambda a, b: a + b, [c.isNotNull().cast("int") for c in cs])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobscope import config
+from jobscope.functions.numeric import row_mean_sql
 from jobscope.functions import (
     base_code,
     guarded_share,
@@ -74,26 +75,26 @@ def work_context_matrix(context: DataFrame) -> DataFrame:
         (F.col("scale_id") == config.CONTEXT_SCALE) & F.col("data_value").isNotNull()
     ).select(base_code("soc_code").alias("soc"), "element_id", "data_value")
     means = [
-        F.avg(F.when(F.col("element_id") == e, F.col("data_value"))).alias(config.context_column(e))
+        F.expr(f"avg(CASE WHEN element_id = '{e}' THEN data_value END)").alias(config.context_column(e))
         for e in config.CONTEXT_ELEMENTS
     ]
     return rows.groupBy("soc").agg(*means)
 
 
-def _element_cols(ids) -> list[Column]:
-    return [F.col(config.context_column(e)) for e in ids]
-
-
 def physical_toll(matrix: DataFrame, relief: float = 0.2) -> DataFrame:
     """Adds `physical_toll`: mean of the posture, hazard and equipment group means,
     less `relief` times sitting (0 when missing); null when all three groups are null."""
     groups = [
-        row_mean(_element_cols(config.POSTURE_ELEMENTS)),
-        row_mean(_element_cols(config.HAZARD_ELEMENTS)),
-        row_mean(_element_cols(config.EQUIPMENT_ELEMENTS)),
+        row_mean_sql([config.context_column(e) for e in ids])
+        for ids in (config.POSTURE_ELEMENTS, config.HAZARD_ELEMENTS, config.EQUIPMENT_ELEMENTS)
     ]
-    sitting = F.coalesce(F.col(config.context_column(config.SITTING_ELEMENT)), F.lit(0.0))
-    return matrix.withColumn("physical_toll", row_mean(groups) - F.lit(relief) * sitting)
+    toll = "try_divide({}, {})".format(
+        " + ".join(f"coalesce({g}, 0.0D)" for g in groups),
+        " + ".join(f"CAST({g} IS NOT NULL AS INT)" for g in groups),
+    )
+    sitting = config.context_column(config.SITTING_ELEMENT)
+    expr = f"{toll} - {float(relief)!r}D * coalesce({sitting}, 0.0D)"
+    return matrix.withColumn("physical_toll", F.expr(expr))
 
 
 def autonomy_score(matrix: DataFrame) -> DataFrame:

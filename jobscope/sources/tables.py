@@ -87,10 +87,11 @@ def _readable(declared: T.DataType, present: T.DataType) -> bool:
     return isinstance(present, T.NumericType)
 
 
-def _typed(df: DataFrame, spec: SourceSpec) -> list[Column]:
+def _typed(df: DataFrame, spec: SourceSpec) -> list[str]:
+    """SQL text of the declared columns: present ones cast to their type, absent ones null."""
     present = set(df.columns)
     return [
-        (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+        f"CAST({'`' + f.name + '`' if f.name in present else 'NULL'} AS {f.dataType.simpleString()}) AS `{f.name}`"
         for f in spec.schema.fields
     ]
 
@@ -118,11 +119,8 @@ def read_source(spark: SparkSession, location: str, spec: SourceSpec) -> tuple[D
     except AnalysisException as exc:
         return None, [f"{spec.name}: cannot read {location}: {exc.getCondition() or exc}"]
     problems = check_columns(raw, spec)
-    ordered = raw.withColumn(
-        ORDER,
-        F.struct(F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("pos")),
-    )
-    return ordered.select(*_typed(ordered, spec), ORDER), problems
+    order = f"named_struct('file', _metadata.file_name, 'pos', _metadata.row_index) AS {ORDER}"
+    return raw.selectExpr(*_typed(raw, spec), order), problems
 
 
 def empty_source(spark: SparkSession, spec: SourceSpec) -> DataFrame:
