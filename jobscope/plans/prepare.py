@@ -28,6 +28,7 @@ from jobscope.operators import (
     first_non_null_per_key,
     first_row_per_key,
     keyed_lookup,
+    materialize,
     table_stats,
 )
 from jobscope.sources import ORDER
@@ -121,13 +122,9 @@ def autonomy_score(matrix: DataFrame) -> DataFrame:
     ).drop("_au")
 
 
-def task_composition(activities: DataFrame) -> DataFrame:
-    """`soc, cognitive_share, physical_share, task_ratio` from work activities, all scales.
-
-    Element means first, then the mean of element means per group. A group
-    that no code has gives 0.5 on every row; `task_ratio` is the physical part
-    of the two shares' sum, 0.5 when that sum is not positive or unknown.
-    """
+def activity_shares(activities: DataFrame) -> DataFrame:
+    """`soc, cognitive_share, physical_share`: element means first, then the mean of
+    element means per group, before any fill."""
     element_means = (
         activities.filter(F.col("data_value").isNotNull())
         .select(base_code("soc_code").alias("soc"), "element_id", "data_value")
@@ -139,10 +136,20 @@ def task_composition(activities: DataFrame) -> DataFrame:
     for p in config.COGNITIVE_PREFIXES:
         cognitive = cognitive | e.startswith(p)
     physical = e.isin(*config.PHYSICAL_ACTIVITIES)
-    shares = element_means.groupBy("soc").agg(
+    return element_means.groupBy("soc").agg(
         F.avg(F.when(cognitive, F.col("m"))).alias("cognitive_share"),
         F.avg(F.when(physical, F.col("m"))).alias("physical_share"),
     )
+
+
+def fill_task_shares(shares: DataFrame) -> DataFrame:
+    """Adds the fill and `task_ratio` to `activity_shares` output.
+
+    A group that no code has gives 0.5 on every row; `task_ratio` is the
+    physical part of the two shares' sum, 0.5 when that sum is not positive or
+    unknown. The existence check is a statistic of `shares`, so pass a written
+    table: the check then reads it instead of aggregating the activities again.
+    """
     st = table_stats(shares, nc=F.count("cognitive_share"), np=F.count("physical_share"))
     filled = shares.withColumn("_tc", st).select(
         "soc",
@@ -152,6 +159,15 @@ def task_composition(activities: DataFrame) -> DataFrame:
     return filled.withColumn("task_ratio", guarded_share("physical_share", "cognitive_share"))
 
 
+def task_composition(activities: DataFrame) -> DataFrame:
+    """`soc, cognitive_share, physical_share, task_ratio` from work activities, all scales.
+
+    The per-code shares are written once (one row per code), so the activities
+    table is aggregated a single time.
+    """
+    return fill_task_shares(materialize(activity_shares(activities), "activity_shares"))
+
+
 def dynamic_strength(spark: SparkSession, abilities: DataFrame | None) -> DataFrame:
     """`soc, strength, _strength_ord`: every dynamic-strength rating, unaggregated."""
     if abilities is None:
@@ -313,13 +329,17 @@ def _cell_at(position_col: str) -> Column:
     return F.max(F.when(F.col("col_idx") == F.col(position_col), F.col("value")))
 
 
-def age_table_rows(cells: DataFrame) -> DataFrame:
+def age_table_rows(cells: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """`file, row_idx, occupation, age_25_34, age_55_plus`: body rows below each file's header.
 
     Rows with a blank title or a total/occupations title drop; age cells are
     text numbers in thousands, a dash meaning too few; a missing 65+ column counts 0.
+    `headers` (rows of `age_header_discovery`) limits the files read; by default
+    every file with a header.
     """
-    headers = age_header_discovery(cells).filter(F.col("header_row").isNotNull())
+    if headers is None:
+        headers = age_header_discovery(cells)
+    headers = headers.filter(F.col("header_row").isNotNull())
     body = cells.filter(F.col("sheet") == 0).join(headers, "file").filter(F.col("row_idx") > F.col("header_row"))
     rows = body.groupBy("file", "row_idx").agg(
         _cell_at("title_col").alias("occupation"),
@@ -349,9 +369,10 @@ def age_ratio_by_title(cells: DataFrame) -> DataFrame:
     Files are tried in name order; the first one with a header is used. Rows
     without a usable 25-34 count drop.
     """
-    headers = age_header_discovery(cells).filter(F.col("header_row").isNotNull())
-    chosen = headers.agg(F.min("file").alias("file"))
-    rows = age_table_rows(cells).join(chosen, "file")
+    # One row per workbook file, written once: the body scan below reads only the chosen file.
+    headers = materialize(age_header_discovery(cells).filter(F.col("header_row").isNotNull()), "age_headers")
+    chosen = headers.join(headers.agg(F.min("file").alias("file")), "file")
+    rows = age_table_rows(cells, chosen)
     return rows.filter(F.col("age_25_34").isNotNull()).select(
         "occupation",
         normalize_title("occupation").alias("occupation_norm"),

@@ -56,8 +56,7 @@ def physical_toll(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def autonomy_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Autonomy per code: three scaled and two inversely scaled context ratings."""
-    m = prepare.work_context_matrix(_sources(spark, tables_dir).work_context)
-    return prepare.autonomy_score(m).select("soc", "autonomy")
+    return scores.context_scores(_sources(spark, tables_dir)).select("soc", "autonomy")
 
 
 def task_composition(spark: SparkSession, tables_dir: str) -> DataFrame:

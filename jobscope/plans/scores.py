@@ -36,10 +36,13 @@ FEATURE_COLUMNS = [
 
 
 def context_scores(sources: SourceSet, weights: IndexWeights = DEFAULT_WEIGHTS) -> DataFrame:
-    """The context matrix with `physical_toll` and `autonomy`, one row per code, written once."""
-    matrix = prepare.work_context_matrix(sources.work_context)
-    scored = prepare.autonomy_score(prepare.physical_toll(matrix, weights.sitting_relief))
-    return materialize(scored, "context")
+    """The context matrix with `physical_toll` and `autonomy`, one row per code.
+
+    The matrix is written once; the autonomy extents are statistics of that
+    written table, so the context ratings are aggregated a single time.
+    """
+    matrix = materialize(prepare.work_context_matrix(sources.work_context), "context")
+    return prepare.autonomy_score(prepare.physical_toll(matrix, weights.sitting_relief))
 
 
 def physical_population(spark: SparkSession, sources: SourceSet, context: DataFrame) -> DataFrame:
@@ -132,7 +135,8 @@ def projection_matches(spark: SparkSession, sources: SourceSet, titles: DataFram
             "soc", F.lit("none").alias("tier"), F.lit(None).cast("string").alias("matched_key"),
             F.lit(None).cast("double").alias("pct_emp_change"),
         )
-    lookup = prepare.projection_lookup(sources.employment_projections)
+    # One row per projection title, written once: both exact lookups and the containment match read it.
+    lookup = materialize(prepare.projection_lookup(sources.employment_projections), "projection_lookup")
     by_c = lookup.select(F.col("key").alias("c"), F.col("value").alias("vc"))
     by_o = lookup.select(F.col("key").alias("o"), F.col("value").alias("vo"))
     # Written once: the containment join below reads it several times.
@@ -166,7 +170,8 @@ def age_matches(spark: SparkSession, sources: SourceSet, titles: DataFrame | Non
         return titles.select(
             "soc", F.lit("none").alias("tier"), F.lit(None).cast("double").alias("age_ratio")
         )
-    lookup = prepare.age_lookup(sources.age_cells)
+    # One row per workbook title, written once: both lookups read it.
+    lookup = materialize(prepare.age_lookup(sources.age_cells), "age_lookup")
     by_c = lookup.select(F.col("key").alias("c"), F.col("value").alias("ac"))
     by_o = lookup.select(F.col("key").alias("o"), F.col("value").alias("ao"))
     joined = titles.join(by_c, "c", "left").join(by_o, "o", "left")
@@ -298,7 +303,9 @@ def scored_rows(
 ) -> DataFrame:
     """The scored table, one row per occupation, with `_spine_ord`; written once."""
     quality = quality if quality is not None else quality_rows(spark, sources, weights)
-    rows = task_residual(risk_rows(quality, resolve_exposure(sources), weights), weights)
+    # One row per code, written once: the joined rows are read again by two table statistics.
+    exposure = materialize(resolve_exposure(sources), "exposure")
+    rows = task_residual(risk_rows(quality, exposure, weights), weights)
     rows = backfilled_employment(rows, sources).withColumn(
         "population_risk", F.col("risk_index") * F.col("employment")
     )
