@@ -11,18 +11,20 @@ from jobscope.operators.ordering import (
     keyed_lookup,
 )
 from jobscope.operators.ranking import top_k, with_global_position
-from jobscope.operators.stats import attach_stats, table_stats
+from jobscope.operators.stats import attach_stats, exact_medians, median_stats, table_stats
 from jobscope.operators.storage import checkpoint_dir, materialize, scratch_path
 
 __all__ = [
     "attach_stats",
     "checkpoint_dir",
     "containment_pairs",
+    "exact_medians",
     "first_containment_match",
     "first_non_null_per_key",
     "first_row_per_key",
     "keyed_lookup",
     "materialize",
+    "median_stats",
     "scratch_path",
     "table_stats",
     "top_k",

@@ -8,6 +8,8 @@ whose single row it evaluates before the main stage.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,3 +26,52 @@ def table_stats(df: DataFrame, **aggs: Column) -> Column:
 def attach_stats(df: DataFrame, name: str, stats: Column) -> DataFrame:
     """Attach a statistics struct as column `name`; read fields as `F.col(name + '.field')`."""
     return df.withColumn(name, stats)
+
+
+def exact_medians(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """One row holding, per column of `cols`, the exact median of its non-null values.
+
+    An even count averages the two middle values; a column with no values gives
+    null. Unlike a global `median` aggregate, whose final merge holds every
+    distinct value of a column in one task, this stays distributed: values are
+    counted per (column, value) with map-side partial aggregation, so a value
+    repeated in a third of all rows becomes one row with its count; the counted
+    values are ordered by range partitioning with per-range offsets
+    (`with_global_position`); and the middle ranks are picked from the running
+    counts. All columns share one pass.
+    """
+    from jobscope.operators.ranking import with_global_position
+
+    stacked = df.select(
+        F.explode(F.array(*[
+            F.struct(F.lit(i).alias("_c"), F.col(c).cast("double").alias("_x")) for i, c in enumerate(cols)
+        ])).alias("_s")
+    ).select("_s._c", "_s._x").filter(F.col("_x").isNotNull())
+    counts = stacked.groupBy("_c", "_x").agg(F.count(F.lit(1)).cast("double").alias("_k"))
+    ranked = with_global_position(
+        counts, [F.col("_c").asc(), F.col("_x").asc()], position="_pos", running_sum=("_k", "_cum")
+    )
+    # One row per column: where its values start in the running count, and how many there are.
+    per_column = ranked.groupBy("_c").agg(
+        F.min(F.col("_cum") - F.col("_k")).alias("_start"), F.sum("_k").alias("_n")
+    )
+    end = F.col("_cum") - F.col("_start")
+    lower = F.floor((F.col("_n") - 1) / 2)
+    upper = F.floor(F.col("_n") / 2)
+
+    def holds(rank: Column) -> Column:
+        return (end - F.col("_k") <= rank) & (rank < end)
+
+    # At most len(cols) rows: a bounded broadcast.
+    located = ranked.join(F.broadcast(per_column), "_c").filter(holds(lower) | holds(upper))
+    middle = located.groupBy("_c").agg(
+        ((F.max(F.when(holds(lower), F.col("_x"))) + F.max(F.when(holds(upper), F.col("_x")))) / 2).alias("_m")
+    )
+    return middle.agg(*[F.max(F.when(F.col("_c") == i, F.col("_m"))).alias(c) for i, c in enumerate(cols)])
+
+
+def median_stats(df: DataFrame, **named: str) -> Column:
+    """A struct-valued scalar subquery of exact medians: field `name` is the median of column `named[name]`."""
+    names = list(named)
+    row = exact_medians(df, [named[n] for n in names])
+    return row.select(F.struct(*[F.col(named[n]).alias(n) for n in names]).alias("medians")).scalar()

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from jobscope.config import DEFAULT_WEIGHTS, IndexWeights
 from jobscope.functions import capped, quadrant_label, round_half_even, truncate_label
-from jobscope.operators import table_stats, top_k, with_global_position
+from jobscope.operators import median_stats, top_k, with_global_position
 
 JOB_LIST_COLUMNS = [
     "title", "quality_index", "ai_exposure", "wage_median", "age_ratio",
@@ -44,7 +44,7 @@ def trapped_workers(scored: DataFrame, weights: IndexWeights = DEFAULT_WEIGHTS)
 
 def good_safe_jobs(scored: DataFrame, weights: IndexWeights = DEFAULT_WEIGHTS) -> DataFrame:
     """Exposure below the cut and quality above the median of all scored rows, best first."""
-    st = table_stats(scored, m=F.median("quality_index"))
+    st = median_stats(scored, m="quality_index")
     picked = scored.withColumn("_gs", st).filter(
         (F.col("ai_exposure") < weights.trapped_exposure_below) & (F.col("quality_index") > F.col("_gs.m"))
     )
@@ -53,13 +53,13 @@ def good_safe_jobs(scored: DataFrame, weights: IndexWeights = DEFAULT_WEIGHTS) -
 
 def career_viable_jobs(scored: DataFrame, weights: IndexWeights = DEFAULT_WEIGHTS) -> DataFrame:
     """Good safe jobs whose age ratio and wage (nulls as 0) reach the medians of the whole scored table."""
-    st = table_stats(scored, a=F.coalesce(F.median("age_ratio"), F.lit(0.0)), w=F.median("wage_median"))
-    base = scored.withColumn("_cv", table_stats(scored, m=F.median("quality_index"))).withColumn("_cw", st)
+    st = median_stats(scored, m="quality_index", a="age_ratio", w="wage_median")
+    base = scored.withColumn("_cv", st)
     picked = base.filter(
         (F.col("ai_exposure") < weights.trapped_exposure_below)
         & (F.col("quality_index") > F.col("_cv.m"))
-        & (F.coalesce("age_ratio", F.lit(0.0)) >= F.col("_cw.a"))
-        & (F.coalesce("wage_median", F.lit(0.0)) >= F.col("_cw.w"))
+        & (F.coalesce("age_ratio", F.lit(0.0)) >= F.coalesce(F.col("_cv.a"), F.lit(0.0)))
+        & (F.coalesce("wage_median", F.lit(0.0)) >= F.col("_cv.w"))
     )
     return picked.orderBy(F.col("quality_index").desc(), F.col("_spine_ord").asc()).select(*JOB_LIST_COLUMNS)
 
@@ -101,7 +101,7 @@ def top_risk(scored: DataFrame, weights: IndexWeights = DEFAULT_WEIGHTS) -> Data
 def safe_vs_trapped_employment(scored: DataFrame, weights: IndexWeights = DEFAULT_WEIGHTS) -> DataFrame:
     """Employment (millions) of low-exposure employed occupations above / at-or-below the employed median quality."""
     e = employed(scored)
-    e = e.withColumn("_sv", table_stats(e, m=F.median("quality_index")))
+    e = e.withColumn("_sv", median_stats(e, m="quality_index"))
     low = F.col("ai_exposure") < weights.trapped_exposure_below
     q, m = F.col("quality_index"), F.col("_sv.m")
     sums = e.agg(
@@ -178,20 +178,25 @@ def quality_ranking(scored: DataFrame) -> DataFrame:
 
 
 def score_profile(scored: DataFrame) -> DataFrame:
-    """Per double column of the scored table: rows, nulls, extent and exact median, in one pass."""
+    """Per double column of the scored table: rows, nulls, extent and exact median.
+
+    Counts and extents come from one aggregation pass; the exact medians of all
+    columns from one distributed pass of `median_stats`.
+    """
     cols = [f.name for f in scored.schema.fields if isinstance(f.dataType, T.DoubleType)]
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(cols):
         aggs += [
             F.count(c).alias(f"n{i}"), F.min(c).alias(f"lo{i}"),
-            F.max(c).alias(f"hi{i}"), F.median(c).alias(f"md{i}"),
+            F.max(c).alias(f"hi{i}"),
         ]
-    wide = scored.agg(*aggs)
+    medians = median_stats(scored, **{f"md{i}": c for i, c in enumerate(cols)})
+    wide = scored.agg(*aggs).withColumn("_md", medians)
     entries = [
         F.struct(
             F.lit(c).alias("column"), F.col("_rows").alias("rows"),
             (F.col("_rows") - F.col(f"n{i}")).alias("nulls"),
-            F.col(f"lo{i}").alias("lo"), F.col(f"hi{i}").alias("hi"), F.col(f"md{i}").alias("median"),
+            F.col(f"lo{i}").alias("lo"), F.col(f"hi{i}").alias("hi"), F.col(f"_md.md{i}").alias("median"),
         )
         for i, c in enumerate(cols)
     ]
@@ -204,7 +209,8 @@ def score_profile(scored: DataFrame) -> DataFrame:
 def approx_score_medians(scored: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate medians (rank error at most n/accuracy) of quality, wage and age ratio.
 
-    For runs where the exact median's buffer of distinct values is too large.
+    One aggregation pass with bounded sketches, for runs where the shuffles of
+    the exact distributed medians (`median_stats`) cost more than they are worth.
     """
     cols = ["quality_index", "wage_median", "age_ratio"]
     aggs = []

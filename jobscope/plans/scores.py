@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from jobscope import config
 from jobscope.config import DEFAULT_WEIGHTS, IndexWeights
 from jobscope.functions import minmax, minmax_or_neutral, normalize_title, row_mean, weighted_sum
-from jobscope.operators import first_containment_match, first_row_per_key, materialize, table_stats
+from jobscope.operators import first_containment_match, first_row_per_key, materialize, median_stats, table_stats
 from jobscope.plans import prepare
 from jobscope.sources import EXPOSURE_OBSERVED, SourceSet
 
@@ -59,18 +59,19 @@ def physical_population(spark: SparkSession, sources: SourceSet, context: DataFr
     st = table_stats(
         rows,
         lo_t=F.min("physical_toll"), hi_t=F.max("physical_toll"),
-        med_s=F.median("physical_share"), lo_s=F.min("physical_share"), hi_s=F.max("physical_share"),
-        med_g=F.median("strength"), lo_g=F.min("strength"), hi_g=F.max("strength"),
+        lo_s=F.min("physical_share"), hi_s=F.max("physical_share"),
+        lo_g=F.min("strength"), hi_g=F.max("strength"),
     )
+    med = median_stats(rows, s="physical_share", g="strength")
     # Median imputation leaves a column's extent unchanged, so one pass gives both.
-    parts = rows.withColumn("_ps", st).withColumn(
+    parts = rows.withColumn("_ps", st).withColumn("_pm", med).withColumn(
         "_m",
         row_mean([
             minmax("physical_toll", F.col("_ps.lo_t"), F.col("_ps.hi_t")),
-            minmax(F.coalesce(F.col("physical_share"), F.col("_ps.med_s")), F.col("_ps.lo_s"), F.col("_ps.hi_s")),
-            minmax(F.coalesce(F.col("strength"), F.col("_ps.med_g")), F.col("_ps.lo_g"), F.col("_ps.hi_g")),
+            minmax(F.coalesce(F.col("physical_share"), F.col("_pm.s")), F.col("_ps.lo_s"), F.col("_ps.hi_s")),
+            minmax(F.coalesce(F.col("strength"), F.col("_pm.g")), F.col("_ps.lo_g"), F.col("_ps.hi_g")),
         ]),
-    ).drop("_ps")
+    ).drop("_ps", "_pm")
     st2 = table_stats(parts, lo=F.min("_m"), hi=F.max("_m"))
     return (
         parts.withColumn("_pm", st2)
@@ -203,21 +204,21 @@ def quality_rows(
     st = table_stats(
         rows,
         lo_p=F.min(change), hi_p=F.max(change),
-        n_a=F.count("age_ratio"), med_a=F.median("age_ratio"), lo_a=F.min("age_ratio"), hi_a=F.max("age_ratio"),
-        n_w=F.count("wage_median"), med_w=F.median("wage_median"),
-        lo_w=F.min("wage_median"), hi_w=F.max("wage_median"),
+        n_a=F.count("age_ratio"), lo_a=F.min("age_ratio"), hi_a=F.max("age_ratio"),
+        n_w=F.count("wage_median"), lo_w=F.min("wage_median"), hi_w=F.max("wage_median"),
     )
-    scored = rows.withColumn("_qs", st).select(
+    med = median_stats(rows, med_a="age_ratio", med_w="wage_median")
+    scored = rows.withColumn("_qs", st).withColumn("_qm", med).select(
         "*",
         minmax(change, _stat("lo_p"), _stat("hi_p")).alias("employment_outlook"),
         F.when(_stat("n_a") == 0, F.lit(0.5))
-        .otherwise(minmax(F.coalesce(F.col("age_ratio"), _stat("med_a")), _stat("lo_a"), _stat("hi_a")))
+        .otherwise(minmax(F.coalesce(F.col("age_ratio"), F.col("_qm.med_a")), _stat("lo_a"), _stat("hi_a")))
         .alias("age_sustainability"),
         F.when(_stat("n_w") == 0, F.lit(0.5))
-        .otherwise(minmax(F.coalesce(F.col("wage_median"), _stat("med_w")), _stat("lo_w"), _stat("hi_w")))
+        .otherwise(minmax(F.coalesce(F.col("wage_median"), F.col("_qm.med_w")), _stat("lo_w"), _stat("hi_w")))
         .alias("compensation"),
         F.coalesce(
-            (F.col("wage_median") < _stat("med_w")) & (F.col("job_zone") <= weights.trapped_zone_at_most), F.lit(False)
+            (F.col("wage_median") < F.col("_qm.med_w")) & (F.col("job_zone") <= weights.trapped_zone_at_most), F.lit(False)
         ).alias("trapped"),
     )
     quality = weighted_sum([
@@ -228,7 +229,7 @@ def quality_rows(
         (weights.employment_outlook, "employment_outlook"),
         (weights.age_sustainability, "age_sustainability"),
     ])
-    out = scored.withColumn("quality_index", quality).drop("_qs")
+    out = scored.withColumn("quality_index", quality).drop("_qs", "_qm")
     return out.select(*QUALITY_COLUMNS, "job_zone", "strength", "_spine_ord", "_ord")
 
 

@@ -81,3 +81,27 @@ def test_global_position_and_running_total(spark):
         cum += e[2]
         assert (r.position, r.soc, r.cum) == (i, e[0], cum)
     assert len(out) == len(rows)
+
+
+def test_exact_medians_match_brute_force(spark):
+    import random
+    import statistics
+
+    from jobscope.operators import exact_medians
+
+    rng = random.Random(7)
+    rows = []
+    for i in range(2001):
+        # A hot value holds about a third of column a; nulls and repeats throughout.
+        a = 2.5 if i % 3 == 0 else rng.choice([None, 1.0, 7.0, -0.5, rng.random()])
+        b = None if i % 4 else float(rng.randint(0, 9))
+        rows.append((a, b, None, float(i % 2)))
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double")
+    got = exact_medians(df, ["a", "b", "c", "d"]).collect()
+    assert len(got) == 1
+    for j, name in enumerate("abcd"):
+        values = [r[j] for r in rows if r[j] is not None]
+        expected = statistics.median(values) if values else None
+        assert got[0][name] == expected, name
+    even = spark.createDataFrame([(1.0,), (4.0,), (2.0,), (10.0,)], "x double")
+    assert exact_medians(even, ["x"]).first()["x"] == 3.0
