@@ -6,9 +6,10 @@ the candidates, and `contains` confirms them. Needles shorter than n are probed
 with their whole text, which the haystack index holds as a gram of that length.
 The result is exact; the join is a shuffle on the gram, never a cartesian product.
 
-When both sides are proven small (the count of query texts times the count of
-keys is at most `pair_budget`), the keys are broadcast and matched with a
-nested-loop condition instead, which needs far fewer stages.
+When both sides are proven small (at most `broadcast_keys` keys, and the count
+of query texts times the count of keys at most `pair_budget`), the keys are
+broadcast and matched with a nested-loop condition instead, which needs far
+fewer stages.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 GRAM = 4
 PAIR_BUDGET = 20_000_000
+BROADCAST_KEYS = 100_000
 
 
 def _grams_of_length(text: Column, k: int) -> Column:
@@ -76,7 +78,7 @@ def containment_pairs(
 
 def first_containment_match(
     queries: DataFrame, query: str, keys: DataFrame, key: str, value: str, position: str,
-    n: int = GRAM, pair_budget: int = PAIR_BUDGET,
+    n: int = GRAM, pair_budget: int = PAIR_BUDGET, broadcast_keys: int = BROADCAST_KEYS,
 ) -> DataFrame:
     """For each query text, the key of least `position` that contains it or is contained in it.
 
@@ -91,9 +93,9 @@ def first_containment_match(
     n_keys = k.count()
     if n_keys == 0:
         pairs = q.select("_q", F.lit(None).cast("string").alias("_k"), F.lit(None).alias("_v"), F.lit(None).alias("_p")).limit(0)
-    elif n_keys * q.count() <= pair_budget:
-        # Both sides counted: at most `pair_budget` comparisons, and the broadcast
-        # side holds at most that many keys.
+    elif n_keys <= broadcast_keys and n_keys * q.count() <= pair_budget:
+        # Both sides counted: the broadcast side holds at most `broadcast_keys`
+        # keys, and there are at most `pair_budget` comparisons.
         pairs = q.join(F.broadcast(k), F.col("_k").contains(F.col("_q")) | F.col("_q").contains(F.col("_k")))
     else:
         key_holds_query = containment_pairs(q, "_q", k, "_k", n)
