@@ -84,6 +84,7 @@ def test_global_position_and_running_total(spark):
 
 
 def test_exact_medians_match_brute_force(spark):
+    import math
     import random
     import statistics
 
@@ -97,11 +98,16 @@ def test_exact_medians_match_brute_force(spark):
         b = None if i % 4 else float(rng.randint(0, 9))
         rows.append((a, b, None, float(i % 2)))
     df = spark.createDataFrame(rows, "a double, b double, c double, d double")
-    got = exact_medians(df, ["a", "b", "c", "d"]).collect()
-    assert len(got) == 1
-    for j, name in enumerate("abcd"):
-        values = [r[j] for r in rows if r[j] is not None]
-        expected = statistics.median(values) if values else None
-        assert got[0][name] == expected, name
     even = spark.createDataFrame([(1.0,), (4.0,), (2.0,), (10.0,)], "x double")
-    assert exact_medians(even, ["x"]).first()["x"] == 3.0
+    # 0 forces the distributed pass; the default takes the single-task aggregate at this size.
+    for limit in (0, 1_000_000):
+        got = exact_medians(df, ["a", "b", "c", "d"], single_task_values=limit).collect()
+        assert len(got) == 1
+        for j, name in enumerate("abcd"):
+            values = [r[j] for r in rows if r[j] is not None]
+            expected = statistics.median(values) if values else None
+            if expected is None:
+                assert got[0][name] is None, (limit, name)
+            else:
+                assert math.isclose(got[0][name], expected, rel_tol=1e-12), (limit, name)
+        assert exact_medians(even, ["x"], single_task_values=limit).first()["x"] == 3.0
