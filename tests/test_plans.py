@@ -67,3 +67,26 @@ def test_no_unpartitioned_window_over_rows(stage_plans):
         for line in plan.splitlines():
             if re.search(r"\bWindow \[", line):
                 assert not re.search(r"\], \[\], \[", line), (name, line)
+
+
+def test_each_rating_table_is_scanned_once_per_build(spark, data_root, monkeypatch):
+    """Table statistics read the written per-code tables, never the rating tables again."""
+    import collections
+
+    import jobscope.operators.ranking as ranking
+    import jobscope.plans.prepare as prepare_module
+    import jobscope.plans.scores as scores_module
+
+    scans = collections.Counter()
+    original = storage.materialize
+
+    def recording(df, name="stage"):
+        plan = plan_of(df)
+        for table in ("work_context", "work_activities", "abilities"):
+            scans[table] += len(re.findall(rf"/{table}\.parquet", plan))
+        return original(df, name)
+
+    for module in (scores_module, ranking, prepare_module):
+        monkeypatch.setattr(module, "materialize", recording)
+    q.scored_occupations(spark, os.path.join(data_root, "sf0.01")).collect()
+    assert scans == {"work_context": 1, "work_activities": 1, "abilities": 1}
