@@ -92,7 +92,9 @@ def first_containment_match(
     )
     n_keys = k.count()
     if n_keys == 0:
-        pairs = q.select("_q", F.lit(None).cast("string").alias("_k"), F.lit(None).alias("_v"), F.lit(None).alias("_p")).limit(0)
+        pairs = q.select(
+            "_q", *[F.lit(None).cast(k.schema[c].dataType).alias(c) for c in ("_k", "_v", "_p")]
+        ).limit(0)
     elif n_keys <= broadcast_keys and n_keys * q.count() <= pair_budget:
         # Both sides counted: the broadcast side holds at most `broadcast_keys`
         # keys, and there are at most `pair_budget` comparisons.

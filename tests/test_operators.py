@@ -111,3 +111,11 @@ def test_exact_medians_match_brute_force(spark):
             else:
                 assert math.isclose(got[0][name], expected, rel_tol=1e-12), (limit, name)
         assert exact_medians(even, ["x"], single_task_values=limit).first()["x"] == 3.0
+
+
+def test_containment_without_usable_keys_keeps_types(spark):
+    queries = spark.createDataFrame([("nurse",), ("",), (None,)], "c string")
+    keys = spark.createDataFrame([("", 1.0, 0)], "key string, value double, position int")
+    out = first_containment_match(queries, "c", keys, "key", "value", "position")
+    assert out.schema.simpleString() == "struct<c:string,key:string,value:double>"
+    assert out.collect() == []
