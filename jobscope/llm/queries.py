@@ -6,6 +6,8 @@ table that it names, unless its docstring says otherwise.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,11 @@ from jobscope.llm import (
     language,
     minhash,
     mixing,
+    neighbours,
+    passages,
     quality_classifier,
     quality_rules,
+    sentencepiece_codec,
     url_filter,
     warc,
 )
@@ -29,6 +34,8 @@ URL_RULES = [
     url_filter.UrlRule("block", "com", "/de/"),
 ]
 
+TOKENIZER_MODEL = "piece_bpe_32k.model"
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -93,6 +100,27 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def document_tokens(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Token ids of every whole document, and whether they decode to the same text.
+
+    The SentencePiece model is that of `model_path`, or `piece_bpe_32k.model` in the folder `TOKENIZER_DIR`.
+    """
+    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_MODEL)
+    return sentencepiece_codec.encode_documents(
+        _table(spark, tables_dir, "documents"), sentencepiece_codec.read_model(path))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one, among all others; one row per neighbour."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.filter("vec_id % 100 = 0"))
+
+
+def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share; one row per passage and document that has it as well."""
+    return passages.repeated_passages(_table(spark, tables_dir, "documents"))
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The chance that a document is of good quality, from a model of the labelled other four fifths."""
     docs = _table(spark, tables_dir, "documents").withColumn("held_out", _held_out())
