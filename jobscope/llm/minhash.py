@@ -10,8 +10,9 @@ A group of copies is never expanded into all its pairs. Documents with equal
 sets are merged first. Within a band's bucket every document is compared with
 one centre; only documents that are still in another component than some other
 member of their bucket are compared further, first with a second centre, then
-with every such member. So each candidate pair ends up confirmed, refuted, or
-inside one component.
+with every such member. That last comparison happens inside the join, which
+emits links only. So each candidate pair ends up confirmed, refuted, or inside
+one component.
 """
 
 from __future__ import annotations
@@ -149,13 +150,24 @@ def near_duplicates(
             "bucket", "id", F.coalesce("component", "id").alias("part"))
         mixed = placed.groupBy("bucket").agg(
             F.min("part").alias("first"), F.max("part").alias("last"),
-            F.min_by(F.struct("id", "part"), F.xxhash64("id", "bucket")).alias("centre")).filter("first <> last")
+            F.min_by(F.struct("id", "part"), F.xxhash64("id", "bucket")).alias("centre"),
+            F.count(F.lit(1)).alias("size")).filter("first <> last and size > 2")  # two members have been compared
         split = placed.join(mixed, "bucket")
         if complete:
             # One side of every open pair lies outside the component of the bucket's centre.
+            # Shortened shingle hashes can only agree more often; `confirmed` has the last word.
+            short = sets.select("id", F.transform("shingles", lambda x: (x % 2147483647).cast("int")).alias("short"))
+            split = split.join(short, "id").join(leaders.select("id", "bands", "bits"), "id").select(
+                "bucket", "id", "part", "centre", "bands", "bits", "short")
             strays = split.filter("part <> centre.part").select(
-                "bucket", F.col("id").alias("other"), F.col("part").alias("other_part"))
-            pairs = split.join(strays, "bucket").filter("part <> other_part").select(*ordered("id", "other"))
+                "bucket", *[F.col(c).alias(f"other_{c}") for c in ("id", "part", "bands", "bits", "short")])
+            once = F.get(F.array_intersect("bands", "other_bands"), F.lit(0)) == F.col("bucket")
+            common = F.size(F.array_intersect("short", "other_short")) + 2
+            pairs = split.join(strays, "bucket").filter(
+                (F.col("part") != F.col("other_part"))
+                & (estimated_similarity(F.col("bits"), F.col("other_bits")) >= percent / 100 - ESTIMATE_SLACK)
+                & once & (100 * common >= percent * (F.size("short") + F.size("other_short") - common))
+            ).select(*ordered("id", "other_id"))
         else:
             pairs = split.filter("part <> centre.part").select(*ordered("id", "centre.id"))
         fresh = materialize(pairs.distinct().join(tested, ["a", "b"], "left_anti"), "tested")
