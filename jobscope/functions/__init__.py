@@ -6,6 +6,8 @@ whole-stage code generation.
 
 from jobscope.functions.numeric import (
     capped,
+    exact_mean,
+    exact_sum,
     guarded_share,
     minmax,
     minmax_or_neutral,
@@ -26,6 +28,8 @@ from jobscope.functions.text import (
 __all__ = [
     "base_code",
     "capped",
+    "exact_mean",
+    "exact_sum",
     "guarded_share",
     "major_group",
     "minmax",

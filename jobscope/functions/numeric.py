@@ -32,6 +32,20 @@ def row_mean(cols: Sequence[Column | str]) -> Column:
     return F.try_divide(total, present)
 
 
+#: Sums of doubles depend on the order of rows; sums of these decimals do not.
+EXACT = "DECIMAL(28,18)"
+
+
+def exact_sum(x: Column | str) -> Column:
+    """Sum of a column as a double, the same however the rows are split over tasks."""
+    return F.sum(as_col(x).cast(EXACT)).cast("double")
+
+
+def exact_mean(x: Column | str) -> Column:
+    """Mean of a column as a double, the same however the rows are split over tasks."""
+    return F.avg(as_col(x).cast(EXACT)).cast("double")
+
+
 def minmax(x: Column | str, lo: Column, hi: Column) -> Column:
     """`(x - lo) / (hi - lo)`; a constant population (hi = lo) gives 0.5 on every row.
 

@@ -4,20 +4,18 @@ Order-sensitive operators take an explicit ordering column, since Spark rows
 have no intrinsic order; readers attach one (see `jobscope.sources`).
 """
 
-from jobscope.operators.matching import containment_pairs, first_containment_match
+from jobscope.operators.matching import first_containment_match
 from jobscope.operators.ordering import (
     first_non_null_per_key,
     first_row_per_key,
     keyed_lookup,
 )
 from jobscope.operators.ranking import top_k, with_global_position
-from jobscope.operators.stats import attach_stats, exact_medians, median_stats, table_stats
+from jobscope.operators.stats import exact_medians, median_stats, table_stats
 from jobscope.operators.storage import checkpoint_dir, materialize, scratch_path
 
 __all__ = [
-    "attach_stats",
     "checkpoint_dir",
-    "containment_pairs",
     "exact_medians",
     "first_containment_match",
     "first_non_null_per_key",

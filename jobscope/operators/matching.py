@@ -1,15 +1,10 @@
-"""Substring (containment) matching between two sets of titles, without a nested loop.
+"""Substring (containment) matching between two sets of titles by equality joins.
 
-`haystack` contains `needle` only if it contains every n-gram of the needle, so
-each needle is probed with its rarest n-gram: an equi-join on that gram yields
-the candidates, and `contains` confirms them. Needles shorter than n are probed
-with their whole text, which the haystack index holds as a gram of that length.
-The result is exact; the join is a shuffle on the gram, never a cartesian product.
-
-When both sides are proven small (at most `broadcast_keys` keys, and the count
-of query texts times the count of keys at most `pair_budget`), the keys are
-broadcast and matched with a nested-loop condition instead, which needs far
-fewer stages.
+A key that contains a query has the query among its substrings, and a key inside
+a query is one of the query's substrings. So each side's substrings, of the
+lengths that occur on the other side, are looked up there. Keys are first reduced
+to one row per substring, the one of least position, so a word that many keys
+share costs one row per key and no pairs.
 """
 
 from __future__ import annotations
@@ -17,68 +12,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-GRAM = 4
-PAIR_BUDGET = 20_000_000
-BROADCAST_KEYS = 100_000
-
 
-def _grams_of_length(text: Column, k: int) -> Column:
-    """All substrings of exactly k characters (an empty array when the text is shorter)."""
+def _substrings(text: str, lengths: Column) -> Column:
+    """All distinct substrings of a text column whose length is among `lengths`."""
     n = F.length(text)
-    return F.when(
-        n >= k,
-        F.transform(F.sequence(F.lit(1), n - F.lit(k - 1)), lambda i: text.substr(i, F.lit(k))),
-    ).otherwise(F.array().cast("array<string>"))
-
-
-def _index_grams(text: Column, n: int) -> Column:
-    """Distinct substrings of 1..n characters: every probe a needle can use."""
-    return F.array_distinct(F.flatten(F.array(*[_grams_of_length(text, k) for k in range(1, n + 1)])))
-
-
-def containment_pairs(
-    needles: DataFrame, needle: str, haystacks: DataFrame, haystack: str, n: int = GRAM
-) -> DataFrame:
-    """All pairs of rows whose `haystack` text contains the `needle` text.
 
-    Both inputs should have unique texts in their text column; other columns are
-    carried through. Null and empty texts match nothing.
-    """
-    hay = haystacks.filter(F.length(F.col(haystack)) > 0)
-    nee = needles.filter(F.length(F.col(needle)) > 0)
+    def of_length(k: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), n - k + 1), lambda i: F.col(text).substr(i, k))
 
-    index = hay.select(F.col(haystack).alias("_hay_text"), F.explode(_index_grams(F.col(haystack), n)).alias("_gram"))
-    freq = index.groupBy("_gram").agg(F.count(F.lit(1)).alias("_freq"))
+    return F.array_distinct(F.flatten(F.transform(F.filter(lengths, lambda k: k <= n), of_length)))
 
-    texts = nee.select(F.col(needle).alias("_needle_text")).distinct()
-    long_grams = texts.filter(F.length("_needle_text") >= n).select(
-        "_needle_text", F.explode(F.array_distinct(_grams_of_length(F.col("_needle_text"), n))).alias("_gram")
-    )
-    rarest = (
-        long_grams.join(freq, "_gram", "left")
-        .groupBy("_needle_text")
-        .agg(F.min_by("_gram", F.struct(F.coalesce("_freq", F.lit(0)), F.col("_gram"))).alias("_gram"))
-    )
-    short = texts.filter(F.length("_needle_text") < n).select(
-        "_needle_text", F.col("_needle_text").alias("_gram")
-    )
-    probes = rarest.unionByName(short)
 
-    confirmed = (
-        probes.join(index, "_gram")
-        .filter(F.col("_hay_text").contains(F.col("_needle_text")))
-        .select("_needle_text", "_hay_text")
-    )
-    return (
-        confirmed.join(nee, confirmed["_needle_text"] == nee[needle])
-        .join(hay, confirmed["_hay_text"] == hay[haystack])
-        .drop("_needle_text", "_hay_text")
-    )
+def _lengths(df: DataFrame, text: str) -> Column:
+    """The distinct lengths of a text column, as a scalar subquery."""
+    return df.agg(F.collect_set(F.length(text)).alias("lengths")).scalar()
 
 
 def first_containment_match(
-    queries: DataFrame, query: str, keys: DataFrame, key: str, value: str, position: str,
-    n: int = GRAM, pair_budget: int = PAIR_BUDGET, broadcast_keys: int = BROADCAST_KEYS,
+    queries: DataFrame, query: str, keys: DataFrame, key: str, value: str, position: str
 ) -> DataFrame:
     """For each query text, the key of least `position` that contains it or is contained in it.
 
@@ -90,22 +41,10 @@ def first_containment_match(
     k = keys.select(F.col(key).alias("_k"), F.col(value).alias("_v"), F.col(position).alias("_p")).filter(
         F.length("_k") > 0
     )
-    n_keys = k.count()
-    if n_keys == 0:
-        pairs = q.select(
-            "_q", *[F.lit(None).cast(k.schema[c].dataType).alias(c) for c in ("_k", "_v", "_p")]
-        ).limit(0)
-    elif n_keys <= broadcast_keys and n_keys * q.count() <= pair_budget:
-        # Both sides counted: the broadcast side holds at most `broadcast_keys`
-        # keys, and there are at most `pair_budget` comparisons.
-        pairs = q.join(F.broadcast(k), F.col("_k").contains(F.col("_q")) | F.col("_q").contains(F.col("_k")))
-    else:
-        key_holds_query = containment_pairs(q, "_q", k, "_k", n)
-        query_holds_key = containment_pairs(k, "_k", q, "_q", n)
-        pairs = key_holds_query.select("_q", "_k", "_v", "_p").unionByName(
-            query_holds_key.select("_q", "_k", "_v", "_p")
-        )
-    best = pairs.groupBy("_q").agg(F.min_by(F.struct("_k", "_v"), F.col("_p")).alias("_m"))
-    return best.select(
-        F.col("_q").alias(query), F.col("_m._k").alias(key), F.col("_m._v").alias(value)
-    )
+    first = F.min_by(F.struct("_k", "_v", "_p"), F.col("_p")).alias("_m")
+    inside_keys = k.withColumn("_n", _lengths(q, "_q")).withColumn("_q", F.explode(_substrings("_k", F.col("_n"))))
+    holding = q.join(inside_keys.groupBy("_q").agg(first), "_q")
+    inside_queries = q.withColumn("_n", _lengths(k, "_k")).select("_q", F.explode(_substrings("_q", F.col("_n"))).alias("_k"))
+    held = inside_queries.join(k, "_k").groupBy("_q").agg(first)
+    best = holding.unionByName(held).groupBy("_q").agg(F.min_by("_m", F.col("_m._p")).alias("_m"))
+    return best.select(F.col("_q").alias(query), F.col("_m._k").alias(key), F.col("_m._v").alias(value))

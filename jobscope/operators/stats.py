@@ -23,24 +23,11 @@ def table_stats(df: DataFrame, **aggs: Column) -> Column:
     return row.select(F.struct(*row.columns).alias("stats")).scalar()
 
 
-def attach_stats(df: DataFrame, name: str, stats: Column) -> DataFrame:
-    """Attach a statistics struct as column `name`; read fields as `F.col(name + '.field')`."""
-    return df.withColumn(name, stats)
-
-
-SINGLE_TASK_VALUES = 1_000_000
-
-
-def exact_medians(
-    df: DataFrame, cols: Sequence[str], single_task_values: int = SINGLE_TASK_VALUES
-) -> DataFrame:
+def exact_medians(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """One row holding, per column of `cols`, the exact median of its non-null values.
 
     An even count averages the two middle values; a column with no values gives
-    null. A global `median` aggregate holds every distinct value of a column in
-    the one task of its final merge, so it is used only when a count shows that
-    no column has more than `single_task_values` non-null values. Beyond that
-    the medians are distributed: values are counted per (column, value) with
+    null. No task holds a whole column: values are counted per (column, value) with
     map-side partial aggregation, so a value repeated in a third of all rows
     becomes one row with its count; the counted values are ordered by range
     partitioning with per-range offsets (`with_global_position`); and the middle
@@ -48,10 +35,6 @@ def exact_medians(
     """
     from jobscope.operators.ranking import with_global_position
 
-    counted = df.agg(F.greatest(*[F.count(c) for c in cols], F.lit(0)).alias("n")).first()
-    if counted["n"] <= single_task_values:
-        return df.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in cols])
-
     stacked = df.select(
         F.explode(F.array(*[
             F.struct(F.lit(i).alias("_c"), F.col(c).cast("double").alias("_x")) for i, c in enumerate(cols)

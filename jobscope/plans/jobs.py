@@ -16,7 +16,7 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,13 +49,15 @@ CHART_TABLES = (
 def default_output_dir(spark: SparkSession, tables_dir: str) -> str:
     """Output folder for a set of raw tables, under the shared checkpoint folder.
 
-    The same raw tables always map to the same folder, so a rerun replaces its outputs.
+    The same raw tables map to the same folder in every session that sets
+    `spark.checkpoint.dir`, so a rerun replaces its outputs.
     """
     digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:16]
-    return f"{checkpoint_dir(spark).rstrip('/')}/jobscope-outputs/{digest}"
+    shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return f"{shared.rstrip('/')}/jobscope-outputs/{digest}"
 
 
-def _write_table(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -67,12 +69,15 @@ def read_written_table(spark: SparkSession, path: str) -> DataFrame:
     return df.withColumn("_spine_ord", order)
 
 
-def _write_csv(df: DataFrame, path: str, single_file: bool) -> int:
+def write_csv(df: DataFrame, path: str, single_file: bool = True) -> int:
+    """Write rows with a header, text exactly as it is; returns their number."""
+    written = Observation()
     out = df.coalesce(1) if single_file else df
-    (out.write.mode("overwrite")
+    (out.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
         .option("header", True).option("quote", '"').option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(path))
-    return df.sparkSession.read.option("header", True).csv(path).count()
+    return written.get["rows"]
 
 
 # ------------------------------------------------------------------ landing
@@ -99,7 +104,7 @@ def land_raw_sources(spark: SparkSession, tables_dir: str, out_dir: str | None =
             summary.append((name, df.count(), False))
             continue
         landed = df.select(*[F.col(f.name) for f in spec.schema.fields], ORDER)
-        written = _write_table(landed, os.path.join(out_dir, LANDED, name))
+        written = write_table(landed, os.path.join(out_dir, LANDED, name))
         summary.append((name, written.count(), True))
         present[name] = True
     if not (present.get(EXPOSURE_OBSERVED) or present.get(EXPOSURE_RATED)):
@@ -117,7 +122,7 @@ def write_quality_table(spark: SparkSession, sources: SourceSet, out_dir: str) -
     """Build the quality table and write it, sorted in fan-out order; returns the written rows."""
     quality = scores.quality_rows(spark, sources)
     ordered = quality.orderBy("_ord").select(*scores.QUALITY_COLUMNS)
-    return _write_table(ordered, os.path.join(out_dir, QUALITY_TABLE))
+    return write_table(ordered, os.path.join(out_dir, QUALITY_TABLE))
 
 
 def write_scored_table(spark: SparkSession, sources: SourceSet, out_dir: str) -> DataFrame:
@@ -127,8 +132,8 @@ def write_scored_table(spark: SparkSession, sources: SourceSet, out_dir: str) ->
         os.path.join(out_dir, QUALITY_TABLE)
     )
     scored = scores.scored_rows(spark, sources, quality)
-    ordered = scored.orderBy("_spine_ord").select(*scores.SCORED_COLUMNS)
-    return _write_table(ordered, os.path.join(out_dir, SCORED_TABLE))
+    ordered = scored.orderBy("_spine_ord").select(*scores.written_columns(sources))
+    return write_table(ordered, os.path.join(out_dir, SCORED_TABLE))
 
 
 def build_quality_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -156,7 +161,7 @@ def publish_reports_from(scored: DataFrame, out_dir: str) -> DataFrame:
         "total_population_risk": (reports.total_population_risk(scored), True),
     }
     counts = [
-        (name, _write_csv(df, os.path.join(out_dir, REPORTS, name), single))
+        (name, write_csv(df, os.path.join(out_dir, REPORTS, name), single))
         for name, (df, single) in made.items()
     ]
     return spark.createDataFrame(counts, "report string, rows long")
@@ -175,7 +180,7 @@ def publish_charts_from(scored: DataFrame, out_dir: str) -> DataFrame:
         "cumulative_employment": (reports.cumulative_employment(scored).orderBy("position"), False),
     }
     counts = [
-        (name, _write_csv(df, os.path.join(out_dir, CHARTS, name), single))
+        (name, write_csv(df, os.path.join(out_dir, CHARTS, name), single))
         for name, (df, single) in made.items()
     ]
     return spark.createDataFrame(counts, "table string, rows long")
@@ -204,10 +209,11 @@ def refresh_from_raw(spark: SparkSession, tables_dir: str, out_dir: str | None =
     step wrote, so a rerun after a stop at any point rewrites the same outputs.
     """
     out_dir = out_dir or default_output_dir(spark, tables_dir)
-    land_raw_sources(spark, tables_dir, out_dir)
-    landed = load_landed_sources(spark, os.path.join(out_dir, LANDED))
+    summary = land_raw_sources(spark, tables_dir, out_dir)
+    usable = [r.source for r in summary.filter("usable").collect()]  # one row per source
+    landed = load_landed_sources(spark, os.path.join(out_dir, LANDED), usable)
     write_scored_table(spark, landed, out_dir)
     scored = read_written_table(spark, os.path.join(out_dir, SCORED_TABLE))
     publish_reports_from(scored, out_dir)
     publish_charts_from(scored, out_dir)
-    return spark.read.parquet(os.path.join(out_dir, SCORED_TABLE)).select(*scores.SCORED_COLUMNS)
+    return spark.read.parquet(os.path.join(out_dir, SCORED_TABLE))

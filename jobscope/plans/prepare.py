@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobscope import config
-from jobscope.functions.numeric import row_mean_sql
+from jobscope.functions.numeric import EXACT, row_mean_sql
 from jobscope.functions import (
     base_code,
+    exact_mean,
     guarded_share,
     minmax,
     normalize_title,
@@ -76,7 +77,7 @@ def work_context_matrix(context: DataFrame) -> DataFrame:
         (F.col("scale_id") == config.CONTEXT_SCALE) & F.col("data_value").isNotNull()
     ).select(base_code("soc_code").alias("soc"), "element_id", "data_value")
     means = [
-        F.expr(f"avg(CASE WHEN element_id = '{e}' THEN data_value END)").alias(config.context_column(e))
+        F.expr(f"CAST(avg(CASE WHEN element_id = '{e}' THEN CAST(data_value AS {EXACT}) END) AS DOUBLE)").alias(config.context_column(e))
         for e in config.CONTEXT_ELEMENTS
     ]
     return rows.groupBy("soc").agg(*means)
@@ -129,7 +130,7 @@ def activity_shares(activities: DataFrame) -> DataFrame:
         activities.filter(F.col("data_value").isNotNull())
         .select(base_code("soc_code").alias("soc"), "element_id", "data_value")
         .groupBy("soc", "element_id")
-        .agg(F.avg("data_value").alias("m"))
+        .agg(exact_mean("data_value").alias("m"))
     )
     e = F.col("element_id")
     cognitive = F.lit(False)
@@ -137,8 +138,8 @@ def activity_shares(activities: DataFrame) -> DataFrame:
         cognitive = cognitive | e.startswith(p)
     physical = e.isin(*config.PHYSICAL_ACTIVITIES)
     return element_means.groupBy("soc").agg(
-        F.avg(F.when(cognitive, F.col("m"))).alias("cognitive_share"),
-        F.avg(F.when(physical, F.col("m"))).alias("physical_share"),
+        exact_mean(F.when(cognitive, F.col("m"))).alias("cognitive_share"),
+        exact_mean(F.when(physical, F.col("m"))).alias("physical_share"),
     )
 
 
@@ -275,7 +276,7 @@ def _cue(value: Column, cues) -> Column:
 
 
 def age_header_discovery(cells: DataFrame) -> DataFrame:
-    """`file, header_row, title_col, young_col, mid_col, old_col` per workbook file (sheet 0).
+    """`file, header_row, title_col, young_col, mid_col, old_col` per workbook file, from its sheet 0.
 
     Rows 0-9 are scanned in order, cells left to right. The header is the first
     row by whose end both the 25-34 and the 55-64 band were seen; up to it, the
@@ -293,12 +294,12 @@ def age_header_discovery(cells: DataFrame) -> DataFrame:
         F.col("v").contains(config.AGE_TITLE_CUE).alias("title"),
     )
     header = flagged.groupBy("file").agg(
-        F.greatest(
-            F.min(F.when(F.col("young"), F.col("row_idx"))),
-            F.min(F.when(F.col("mid"), F.col("row_idx"))),
-        ).alias("header_row")
-    )
-    files = first_sheet.select("file").distinct().join(header, "file", "left")
+        F.min(F.when(F.col("young"), F.col("row_idx"))).alias("young_row"),
+        F.min(F.when(F.col("mid"), F.col("row_idx"))).alias("mid_row"),
+    ).select("file", F.when(
+        F.col("young_row").isNotNull() & F.col("mid_row").isNotNull(), F.greatest("young_row", "mid_row")
+    ).alias("header_row"))
+    files = cells.select("file").distinct().join(header, "file", "left")
     scanned = flagged.join(files, "file").filter(
         F.col("row_idx") <= F.coalesce(F.col("header_row"), F.lit(config.AGE_HEADER_SCAN_ROWS - 1))
     )
@@ -395,7 +396,7 @@ def observed_exposure_by_soc(observed: DataFrame) -> DataFrame:
     return (
         observed.select(base_code("occ_code").alias("soc"), "observed_exposure")
         .groupBy("soc")
-        .agg(F.avg("observed_exposure").alias("observed_coverage"))
+        .agg(exact_mean("observed_exposure").alias("observed_coverage"))
     )
 
 

@@ -11,8 +11,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobscope.functions import base_code, major_group, normalize_title
-from jobscope.plans import prepare, reports, scores
+from jobscope.functions import base_code, exact_mean, major_group, normalize_title
+from jobscope.operators import first_row_per_key
+from jobscope.plans import jobs, prepare, reports, scores
 from jobscope.sources import EXPOSURE_OBSERVED, SOURCES, load_sources
 
 
@@ -26,6 +27,12 @@ def _scored(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.scored_rows(spark, _sources(spark, tables_dir))
 
 
+def _published(spark: SparkSession, tables_dir: str, folder: str, name: str, report: DataFrame) -> DataFrame:
+    """Write a report under the output folder of these tables, and return it."""
+    jobs.write_csv(report, f"{jobs.default_output_dir(spark, tables_dir)}/{folder}/{name}")
+    return report
+
+
 # ------------------------------------------------------------ source preparation
 
 def occupation_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,7 +200,7 @@ def rating_element_means(spark: SparkSession, tables_dir: str) -> DataFrame:
         if df is not None
     ]
     return reduce(DataFrame.unionByName, parts).groupBy("source", "soc", "element_id", "scale_id").agg(
-        F.avg("data_value").alias("mean_value"), F.count(F.lit(1)).alias("rows")
+        exact_mean("data_value").alias("mean_value"), F.count(F.lit(1)).alias("rows")
     )
 
 
@@ -298,36 +305,65 @@ def task_residual_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
 def backfill_employment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Employment per scored occupation, backfilled from the crosswalk only when the wage table has none."""
     src = _sources(spark, tables_dir)
-    rows = scores.risk_rows(scores.quality_rows(spark, src), scores.resolve_exposure(src))
-    filled = scores.backfilled_employment(rows, src)
-    return filled.groupBy("soc").agg(F.first("employment").alias("employment"))
+    exposed = scores.resolve_exposure(src).select("soc")
+    rows = prepare.occupation_spine(src.occupation_data).join(prepare.wage_employment(src.oes_wages), "soc", "left")
+    return scores.backfilled_employment(rows.join(exposed, "soc"), src).select("soc", "employment")
 
 
 def scored_occupations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The scored table: one row per occupation with quality, exposure and risk scores."""
-    return _scored(spark, tables_dir).select(*scores.SCORED_COLUMNS)
+    """The scored table: one row per occupation with quality, exposure and risk scores, written and returned."""
+    rows = _scored(spark, tables_dir).orderBy("_spine_ord").select(*scores.SCORED_COLUMNS)
+    return jobs.write_table(rows, f"{jobs.default_output_dir(spark, tables_dir)}/{jobs.SCORED_TABLE}")
+
+
+def exposure_source_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per occupation, observed and rated exposure, and how the choice between them moves the risk index.
+
+    An exposure is null where its source lacks the occupation, and 0 where it has no value for it.
+    """
+    src = _sources(spark, tables_dir)
+    quality = first_row_per_key(scores.quality_rows(spark, src), ["soc"], "_ord", ["title", "quality_index"])
+    observed = prepare.observed_exposure_by_soc(src.observed_exposure).select(
+        "soc", F.coalesce("observed_coverage", F.lit(0.0)).alias("observed_exposure"))
+    rated = prepare.rated_exposure_by_soc(src.rated_exposure).select(
+        "soc", F.coalesce("dv_rating_beta", "human_rating_beta", F.lit(0.0)).alias("rated_exposure"))
+    rows = quality.join(observed.join(rated, "soc", "full"), "soc")
+    low = F.lit(1.0) - F.col("quality_index")
+    return rows.select(
+        "soc", "title", "quality_index", "observed_exposure", "rated_exposure",
+        scores.risk_of("observed_exposure", low).alias("observed_risk"),
+        scores.risk_of("rated_exposure", low).alias("rated_risk"),
+    ).withColumn("risk_change", F.round(F.col("rated_risk") - F.col("observed_risk"), 9))
+
+
+def join_keep_left_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every occupation variant with its exposure ratings; shared columns are the occupation table's."""
+    src = _sources(spark, tables_dir)
+    occupations = src.occupation_data.select("soc_code", "title", "description")
+    ratings = ["dv_rating_alpha", "dv_rating_beta", "human_rating_alpha", "human_rating_beta"]
+    return occupations.join(src.rated_exposure.select("soc_code", *ratings), "soc_code", "left")
 
 
 # ------------------------------------------------------------ reports
 
 def trapped_workers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 30 occupations with the highest trapped index."""
-    return reports.trapped_workers(_scored(spark, tables_dir))
+    return _published(spark, tables_dir, jobs.REPORTS, "trapped_workers", reports.trapped_workers(_scored(spark, tables_dir)))
 
 
 def good_safe_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Low-exposure occupations with quality above the median, best first."""
-    return reports.good_safe_jobs(_scored(spark, tables_dir))
+    return _published(spark, tables_dir, jobs.REPORTS, "good_safe_jobs", reports.good_safe_jobs(_scored(spark, tables_dir)))
 
 
 def top_task_residual(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 50 occupations with the highest task residual risk."""
-    return reports.top_task_residual(_scored(spark, tables_dir))
+    return _published(spark, tables_dir, jobs.REPORTS, "top_task_residual", reports.top_task_residual(_scored(spark, tables_dir)))
 
 
 def career_viable_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Good safe jobs whose age ratio and wage reach the medians of the scored table."""
-    return reports.career_viable_jobs(_scored(spark, tables_dir))
+    return _published(spark, tables_dir, jobs.REPORTS, "career_viable_jobs", reports.career_viable_jobs(_scored(spark, tables_dir)))
 
 
 def total_population_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -337,12 +373,12 @@ def total_population_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quadrant_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per exposure-quality quadrant: count, employment and mean risk of employed occupations."""
-    return reports.quadrant_summary(_scored(spark, tables_dir))
+    return _published(spark, tables_dir, jobs.CHARTS, "quadrant_summary", reports.quadrant_summary(_scored(spark, tables_dir)))
 
 
 def top_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 15 employed occupations with the highest risk index."""
-    return reports.top_risk(_scored(spark, tables_dir))
+    return _published(spark, tables_dir, jobs.CHARTS, "top_risk", reports.top_risk(_scored(spark, tables_dir)))
 
 
 def safe_vs_trapped_employment(spark: SparkSession, tables_dir: str) -> DataFrame:

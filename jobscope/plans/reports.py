@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobscope.config import DEFAULT_WEIGHTS, IndexWeights
-from jobscope.functions import capped, quadrant_label, round_half_even, truncate_label
+from jobscope.functions import capped, exact_mean, exact_sum, quadrant_label, round_half_even, truncate_label
 from jobscope.operators import median_stats, top_k, with_global_position
 
 JOB_LIST_COLUMNS = [
@@ -74,7 +74,7 @@ def top_task_residual(scored: DataFrame, weights: IndexWeights = DEFAULT_WEIGHTS
 
 def total_population_risk(scored: DataFrame) -> DataFrame:
     """Employment-weighted risk summed over all scored occupations (0 when there are none)."""
-    return scored.agg(F.coalesce(F.sum("population_risk"), F.lit(0.0)).alias("total_population_risk"))
+    return scored.agg(F.coalesce(exact_sum("population_risk"), F.lit(0.0)).alias("total_population_risk"))
 
 
 def quadrant_summary(scored: DataFrame, weights: IndexWeights = DEFAULT_WEIGHTS) -> DataFrame:
@@ -84,8 +84,8 @@ def quadrant_summary(scored: DataFrame, weights: IndexWeights = DEFAULT_WEIGHTS)
         .groupBy("quadrant")
         .agg(
             F.count(F.lit(1)).alias("occupations"),
-            round_half_even(F.sum("employment"), 0).alias("employment"),
-            round_half_even(F.avg("risk_index"), 3).alias("mean_risk"),
+            round_half_even(exact_sum("employment"), 0).alias("employment"),
+            round_half_even(exact_mean("risk_index"), 3).alias("mean_risk"),
         )
         .orderBy("quadrant")
     )
@@ -105,8 +105,8 @@ def safe_vs_trapped_employment(scored: DataFrame, weights: IndexWeights = DEFAUL
     low = F.col("ai_exposure") < weights.trapped_exposure_below
     q, m = F.col("quality_index"), F.col("_sv.m")
     sums = e.agg(
-        F.coalesce(F.sum(F.when(low & (q > m), F.col("employment"))), F.lit(0.0)).alias("good_safe"),
-        F.coalesce(F.sum(F.when(low & (q <= m), F.col("employment"))), F.lit(0.0)).alias("trapped"),
+        F.coalesce(exact_sum(F.when(low & (q > m), F.col("employment"))), F.lit(0.0)).alias("good_safe"),
+        F.coalesce(exact_sum(F.when(low & (q <= m), F.col("employment"))), F.lit(0.0)).alias("trapped"),
     )
     return sums.select(
         F.explode(F.array(

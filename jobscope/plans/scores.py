@@ -29,6 +29,8 @@ SCORED_COLUMNS = QUALITY_COLUMNS + [
     "observed_coverage", "ai_exposure", "low_quality", "risk_index", "trapped_index",
     "task_residual_risk", "population_risk",
 ]
+#: The scored table has these in place of `observed_coverage` where they are the exposure source.
+RATINGS = ["dv_rating_beta", "human_rating_beta"]
 FEATURE_COLUMNS = [
     "soc", "title", "wage_median", "employment", "physical_sustainability", "autonomy",
     "cognitive_share", "physical_share", "task_ratio", "job_zone", "career_investment",
@@ -253,6 +255,13 @@ def resolve_exposure(sources: SourceSet) -> DataFrame:
     )
 
 
+def risk_of(exposure: Column | str, low_quality: Column, weights: IndexWeights = DEFAULT_WEIGHTS) -> Column:
+    """The risk index: weighted exposure, low quality and their product."""
+    ai = F.col(exposure) if isinstance(exposure, str) else exposure
+    return (F.lit(weights.risk_exposure) * ai + F.lit(weights.risk_low_quality) * low_quality
+            + F.lit(weights.risk_interaction) * ai * low_quality)
+
+
 def risk_rows(quality: DataFrame, exposure: DataFrame, weights: IndexWeights = DEFAULT_WEIGHTS) -> DataFrame:
     """Quality rows of occupations with an exposure row (fan-out kept), with the risk indices."""
     joined = quality.join(exposure, "soc", "inner")
@@ -262,8 +271,7 @@ def risk_rows(quality: DataFrame, exposure: DataFrame, weights: IndexWeights = D
     lq = F.col("low_quality")
     return with_low.withColumn(
         "risk_index",
-        F.lit(weights.risk_exposure) * ai + F.lit(weights.risk_low_quality) * lq
-        + F.lit(weights.risk_interaction) * ai * lq,
+        risk_of(ai, lq, weights),
     ).withColumn(
         "trapped_index", F.when(ai < weights.trapped_exposure_below, lq)
     )
@@ -298,18 +306,26 @@ def backfilled_employment(rows: DataFrame, sources: SourceSet) -> DataFrame:
     return joined.withColumn("employment", F.coalesce(employment, F.lit(0.0))).drop("_be", "backup_employment")
 
 
+def written_columns(sources: SourceSet) -> list[str]:
+    """Columns of the written scored table, with those of the exposure source in use."""
+    if sources.exposure_source() == EXPOSURE_OBSERVED:
+        return SCORED_COLUMNS
+    at = SCORED_COLUMNS.index("observed_coverage")
+    return SCORED_COLUMNS[:at] + RATINGS + SCORED_COLUMNS[at + 1:]
+
+
 def scored_rows(
     spark: SparkSession, sources: SourceSet, quality: DataFrame | None = None,
     weights: IndexWeights = DEFAULT_WEIGHTS,
 ) -> DataFrame:
     """The scored table, one row per occupation, with `_spine_ord`; written once."""
     quality = quality if quality is not None else quality_rows(spark, sources, weights)
-    # One row per code, written once: the joined rows are read again by two table statistics.
-    exposure = materialize(resolve_exposure(sources), "exposure")
-    rows = task_residual(risk_rows(quality, exposure, weights), weights)
+    # Written once: two table statistics read the joined rows again.
+    joined = materialize(risk_rows(quality, resolve_exposure(sources), weights), "joined")
+    rows = task_residual(joined, weights)
     rows = backfilled_employment(rows, sources).withColumn(
         "population_risk", F.col("risk_index") * F.col("employment")
     )
-    keep = [c for c in SCORED_COLUMNS if c != "soc"] + ["_spine_ord"]
+    keep = [c for c in SCORED_COLUMNS if c != "soc"] + [*RATINGS, "_spine_ord"]
     first = first_row_per_key(rows, ["soc"], "_ord", keep)
-    return materialize(first.select(*SCORED_COLUMNS, "_spine_ord"), "scored")
+    return materialize(first.select(*SCORED_COLUMNS, *RATINGS, "_spine_ord"), "scored")

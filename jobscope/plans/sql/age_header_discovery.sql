@@ -11,8 +11,9 @@ WITH cells AS (
          contains(v, 'occupation') AS title
   FROM top
 ), hdr AS (
-  SELECT f.file, greatest(min(row_idx) FILTER (WHERE young), min(row_idx) FILTER (WHERE mid)) AS header_row
-  FROM (SELECT DISTINCT file FROM cells) f LEFT JOIN flags USING (file)
+  SELECT f.file, CASE WHEN bool_or(young) AND bool_or(mid)
+           THEN greatest(min(row_idx) FILTER (WHERE young), min(row_idx) FILTER (WHERE mid)) END AS header_row
+  FROM (SELECT DISTINCT file FROM age_cells) f LEFT JOIN flags USING (file)
   GROUP BY f.file
 ), scanned AS (
   SELECT flags.* FROM flags JOIN hdr USING (file) WHERE flags.row_idx <= coalesce(hdr.header_row, 9)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -183,11 +183,16 @@ def load_sources(spark: SparkSession, tables_dir: str) -> SourceSet:
     return SourceSet(reader)
 
 
-def load_landed_sources(spark: SparkSession, landed_dir: str) -> SourceSet:
-    """The typed copies written by `land_raw_sources`, with their stored order restored."""
+def load_landed_sources(spark: SparkSession, landed_dir: str, usable: Collection[str]) -> SourceSet:
+    """The typed copies written by `land_raw_sources`, with their stored order restored.
+
+    Only the sources named in `usable` are read: a copy of an earlier landing may still lie beside them.
+    """
 
     def reader(name: str):
         spec = SOURCES[name]
+        if name not in usable:
+            return None, [f"{name}: not usable in this landing"]
         try:
             df = spark.read.parquet(os.path.join(landed_dir, name))
         except AnalysisException as exc:

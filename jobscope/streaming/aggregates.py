@@ -20,6 +20,8 @@ from jobscope.functions import base_code
 from jobscope.sources import SOURCES
 
 OTHER_ELEMENT = "_other"
+#: Input that one micro-batch takes at most (a single larger file is a batch of its own).
+BATCH_BYTES = 8 * 1024**3
 
 
 def _batch_writer(sink: str):
@@ -29,27 +31,26 @@ def _batch_writer(sink: str):
     return write
 
 
-def _source_stream(spark: SparkSession, source_dir: str, name: str, files_per_batch: int) -> DataFrame:
+def _source_stream(spark: SparkSession, source_dir: str, name: str, bytes_per_batch: int) -> DataFrame:
+    """The table's files, whether `<name>*.parquet` are single files or folders of parts."""
     spec = SOURCES[name]
     return (
         spark.readStream.schema(spec.schema)
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("recursiveFileLookup", True)
-        .parquet(source_dir)
+        .option("maxBytesPerTrigger", bytes_per_batch)
+        .parquet(f"{source_dir}/{name}*.parquet")
     )
 
 
 def run_context_matrix_stream(
     spark: SparkSession, source_dir: str, checkpoint: str, sink: str,
-    files_per_batch: int = 1, available_now: bool = True,
+    bytes_per_batch: int = BATCH_BYTES, available_now: bool = True,
 ) -> StreamingQuery:
     """Start the context-matrix stream over `work_context*.parquet` files under `source_dir`.
 
     State is kept per (code, element); elements outside the 26 index elements
     share one key per code, so every code with a CX rating is kept.
     """
-    rows = _source_stream(spark, source_dir, "work_context", files_per_batch).filter(
+    rows = _source_stream(spark, source_dir, "work_context", bytes_per_batch).filter(
         (F.col("scale_id") == config.CONTEXT_SCALE) & F.col("data_value").isNotNull()
     )
     element = F.when(F.col("element_id").isin(*config.CONTEXT_ELEMENTS), F.col("element_id")).otherwise(
@@ -84,10 +85,10 @@ def context_matrix_from_updates(spark: SparkSession, sink: str) -> DataFrame:
 
 def run_observed_exposure_stream(
     spark: SparkSession, source_dir: str, checkpoint: str, sink: str,
-    files_per_batch: int = 1, available_now: bool = True,
+    bytes_per_batch: int = BATCH_BYTES, available_now: bool = True,
 ) -> StreamingQuery:
     """Start the observed-exposure stream over `observed_exposure*.parquet` files under `source_dir`."""
-    rows = _source_stream(spark, source_dir, "observed_exposure", files_per_batch)
+    rows = _source_stream(spark, source_dir, "observed_exposure", bytes_per_batch)
     totals = (
         rows.select(base_code("occ_code").alias("soc"), "observed_exposure")
         .groupBy("soc")

@@ -62,9 +62,8 @@ def test_containment_matches_brute_force(spark, query_texts, key_texts):
     kdf = spark.createDataFrame(keys, "key string, value double, position int")
     qdf = spark.createDataFrame([(q,) for q in query_texts], "c string")
     expected = brute_first_match(query_texts, keys)
-    for budget in (0, 10**9):  # blocked equi-join, then the broadcast nested-loop path
-        got = first_containment_match(qdf, "c", kdf, "key", "value", "position", n=3, pair_budget=budget)
-        assert {r.c: (r.key, r.value) for r in got.collect()} == expected
+    got = first_containment_match(qdf, "c", kdf, "key", "value", "position")
+    assert {r.c: (r.key, r.value) for r in got.collect()} == expected
 
 
 def test_global_position_and_running_total(spark):
@@ -99,18 +98,15 @@ def test_exact_medians_match_brute_force(spark):
         rows.append((a, b, None, float(i % 2)))
     df = spark.createDataFrame(rows, "a double, b double, c double, d double")
     even = spark.createDataFrame([(1.0,), (4.0,), (2.0,), (10.0,)], "x double")
-    # 0 forces the distributed pass; the default takes the single-task aggregate at this size.
-    for limit in (0, 1_000_000):
-        got = exact_medians(df, ["a", "b", "c", "d"], single_task_values=limit).collect()
-        assert len(got) == 1
-        for j, name in enumerate("abcd"):
-            values = [r[j] for r in rows if r[j] is not None]
-            expected = statistics.median(values) if values else None
-            if expected is None:
-                assert got[0][name] is None, (limit, name)
-            else:
-                assert math.isclose(got[0][name], expected, rel_tol=1e-12), (limit, name)
-        assert exact_medians(even, ["x"], single_task_values=limit).first()["x"] == 3.0
+    got = exact_medians(df, ["a", "b", "c", "d"]).collect()
+    assert len(got) == 1
+    for j, name in enumerate("abcd"):
+        values = [r[j] for r in rows if r[j] is not None]
+        if values:
+            assert math.isclose(got[0][name], statistics.median(values), rel_tol=1e-12), name
+        else:
+            assert got[0][name] is None, name
+    assert exact_medians(even, ["x"]).first()["x"] == 3.0
 
 
 def test_containment_without_usable_keys_keeps_types(spark):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+import pytest
 
 from jobscope.plans import prepare
 from jobscope.sources import load_sources
@@ -54,8 +55,21 @@ def test_exposure_stream_matches_batch(spark, data_root, scratch):
     folder = os.path.join(scratch, "exposure")
     split_table(os.path.join(tables, "observed_exposure.parquet"), "observed_exposure", folder, 4)
     sink = os.path.join(scratch, "sink")
-    run_observed_exposure_stream(spark, folder, os.path.join(scratch, "ckpt"), sink, files_per_batch=1).awaitTermination()
+    run_observed_exposure_stream(spark, folder, os.path.join(scratch, "ckpt"), sink, bytes_per_batch=1).awaitTermination()
     got = observed_exposure_from_updates(spark, sink)
     expected = prepare.observed_exposure_by_soc(load_sources(spark, tables).observed_exposure)
     cols = ["soc", "observed_coverage"]
     assert_same_rows(rows_of_spark(got.collect(), cols), rows_of_spark(expected.collect(), cols), tol=1e-9)
+
+
+@pytest.mark.parametrize("query", ["streaming_observed_exposure", "streaming_context_matrix"])
+def test_streams_read_tables_that_are_folders(spark, data_root, scratch, query):
+    from jobscope.plans import queries
+
+    source = {"streaming_observed_exposure": "observed_exposure", "streaming_context_matrix": "work_context"}[query]
+    tables = os.path.join(data_root, "odd")
+    spark.read.parquet(os.path.join(tables, f"{source}.parquet")).repartition(3).write.parquet(
+        os.path.join(scratch, f"{source}.parquet"))
+    got, single = (getattr(queries, query)(spark, folder) for folder in (scratch, tables))
+    assert got.count() > 0
+    assert_same_rows(rows_of_spark(got.collect(), got.columns), rows_of_spark(single.collect(), got.columns), tol=1e-12)
