@@ -46,9 +46,8 @@ def write_archive(
     rows = pages.select(F.col(key).alias("id"), F.col(url).alias("url"), body.alias("payload"))
     named = rows.withColumn("digest", F.sha2("payload", 256))
     firsts = named.groupBy("digest").agg(F.min("id").alias("first"))
-    # Only the keys and digests are grouped; each payload is fetched by the key of its first page.
-    first_keys = firsts.select(F.col("first").alias("id"))
-    named.join(first_keys, "id", "left_semi").dropDuplicates(["digest"]).select("digest", "payload").write.parquet(f"{path}/payloads")
+    # Equal payloads are dropped inside each task first, so a payload crosses the network about once.
+    named.select("digest", "payload").dropDuplicates(["digest"]).write.parquet(f"{path}/payloads")
 
     records = named.select(
         "id", "url", "digest", F.octet_length("payload").alias("bytes"), base32_sha1(F.col("payload")).alias("sha1")
