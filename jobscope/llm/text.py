@@ -8,6 +8,7 @@ UTF-8 at exactly these six bytes, so the numpy and the SQL forms agree.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,9 @@ from pyspark.sql.window import Window
 
 BLANKS = r"[\x20\x09-\x0D]+"
 
+#: Converted rows that a Python worker holds at a time.
+RESULT_ROWS = 256
+
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -79,10 +83,10 @@ def map_rows(df: DataFrame, schema: str, convert) -> DataFrame:
         arrow_schema = to_arrow_schema(spark_schema)
         for batch in batches:
             rows = convert({name: batch.column(i).to_pylist() for i, name in enumerate(batch.schema.names)})
-            columns = list(zip(*rows)) or [()] * len(arrow_schema)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, f.type) for c, f in zip(columns, arrow_schema)], schema=arrow_schema
-            )
+            for part in batched(rows, RESULT_ROWS):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, f.type) for c, f in zip(zip(*part), arrow_schema)], schema=arrow_schema
+                )
 
     return df.mapInArrow(run, spark_schema)
 
