@@ -30,6 +30,7 @@ from jobscope.sources import (
     SourceSet,
     load_landed_sources,
     load_sources,
+    landing,
     read_source,
 )
 
@@ -148,6 +149,52 @@ def build_scored_table(spark: SparkSession, tables_dir: str, out_dir: str | None
     return write_scored_table(spark, load_sources(spark, tables_dir), out_dir)
 
 
+# ------------------------------------------------------------------ raw files
+
+def _raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(tables_dir, "raw_files.parquet"))
+
+
+def raw_csv_sources(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land the raw CSV files as one typed table per source; returns their values, one row per record and column."""
+    out_dir = out_dir or default_output_dir(spark, tables_dir)
+    records = landing.csv_records(_raw_files(spark, tables_dir))
+    values = spark.createDataFrame([], "source string, file string, record long, column string, text string, number double")
+    for name in sorted(r.source for r in records.select("source").distinct().collect()):  # one row per source
+        spec = SOURCES[name]
+        table = write_table(landing.typed_records(records, spec), os.path.join(out_dir, "landed_csv", name))
+        cells = [F.struct(
+            F.lit(f.name).alias("column"),
+            (F.col(f.name) if f.dataType == T.StringType() else F.lit(None)).cast("string").alias("text"),
+            (F.lit(None) if f.dataType == T.StringType() else F.col(f.name)).cast("double").alias("number"),
+        ) for f in spec.schema.fields]
+        values = values.unionByName(table.select(
+            F.lit(name).alias("source"), "_ord.file", F.col("_ord.pos").alias("record"), F.inline(F.array(*cells))))
+    return values
+
+
+def workbook_cells(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every cell of the raw workbooks; the names of unreadable files are written beside the other outputs."""
+    out_dir = out_dir or default_output_dir(spark, tables_dir)
+    cells, unreadable = landing.workbook_cells(_raw_files(spark, tables_dir))
+    write_csv(unreadable, os.path.join(out_dir, "unreadable_workbooks"))
+    return cells
+
+
+def score_from_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """From raw CSV files and workbooks to the written scored table, with the ratings where they are the exposure source."""
+    out_dir = out_dir or default_output_dir(spark, tables_dir)
+    landed = {
+        name: (write_table(table, os.path.join(out_dir, "landed_files", name)), problems)
+        for name, (table, problems) in landing.tables_from_files(_raw_files(spark, tables_dir)).items()}
+    sources = SourceSet(lambda name: landed.get(name, (None, [f"{name}: no readable file"])))
+    sources.check_all()
+    at = scores.SCORED_COLUMNS.index("ai_exposure")
+    columns = scores.SCORED_COLUMNS[:at] + scores.RATINGS + scores.SCORED_COLUMNS[at:]
+    scored = scores.scored_rows(spark, sources).orderBy("_spine_ord").select(*columns)
+    return write_table(scored, os.path.join(out_dir, "scored_from_files"))
+
+
 # ------------------------------------------------------------------ reports
 
 def publish_reports_from(scored: DataFrame, out_dir: str) -> DataFrame:

@@ -376,6 +376,12 @@ def quadrant_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _published(spark, tables_dir, jobs.CHARTS, "quadrant_summary", reports.quadrant_summary(_scored(spark, tables_dir)))
 
 
+def major_group_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employment, pay, quality, exposure and risk per major occupation group and overall."""
+    src = _sources(spark, tables_dir)
+    return reports.major_group_profile(scores.scored_rows(spark, src), src.oes_wages)
+
+
 def top_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 15 employed occupations with the highest risk index."""
     return _published(spark, tables_dir, jobs.CHARTS, "top_risk", reports.top_risk(_scored(spark, tables_dir)))

@@ -8,12 +8,14 @@ positions use the range-partitioned offsets of `with_global_position`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobscope.config import DEFAULT_WEIGHTS, IndexWeights
-from jobscope.functions import capped, exact_mean, exact_sum, quadrant_label, round_half_even, truncate_label
+from jobscope.functions import (
+    capped, exact_mean, exact_sum, major_group, quadrant_label, round_half_even, strip_text, truncate_label,
+)
 from jobscope.operators import median_stats, top_k, with_global_position
 
 JOB_LIST_COLUMNS = [
@@ -91,6 +93,27 @@ def quadrant_summary(scored: DataFrame, weights: IndexWeights = DEFAULT_WEIGHTS)
     )
 
 
+def major_group_profile(scored: DataFrame, wages: DataFrame, weights: IndexWeights = DEFAULT_WEIGHTS) -> DataFrame:
+    """Employed occupations per major group, and over all as group `00`; means are weighted by employment."""
+    rows = with_quadrant(employed(scored), weights).withColumn(
+        "major", F.explode(F.array(major_group("soc"), F.lit("00"))))
+
+    def mean(name: str) -> Column:
+        weight = F.when(F.col(name).isNotNull(), F.col("employment"))
+        return F.try_divide(exact_sum(F.col(name) * weight), exact_sum(weight)).alias(name)
+
+    trapped = F.when(F.col("quadrant") == "Low AI, Low Quality", F.col("employment")).otherwise(0.0)
+    groups = rows.groupBy("major").agg(
+        F.count(F.lit(1)).alias("occupations"), exact_sum("employment").alias("employment"),
+        *[mean(c) for c in ("wage_median", "quality_index", "ai_exposure", "risk_index")],
+        (exact_sum(trapped) / exact_sum("employment")).alias("trapped_share"))
+    code = strip_text("occ_code")
+    titles = wages.filter(code.rlike("^.*-0000$")).groupBy(F.regexp_replace(code, "-0000$", "").alias("major")).agg(
+        F.min_by(F.struct("occ_title"), "_ord")["occ_title"].alias("title"))
+    columns = [c for c in groups.columns if c != "major"]
+    return groups.join(titles, "major", "left").select("major", "title", *columns)
+
+
 def top_risk(scored: DataFrame, weights: IndexWeights = DEFAULT_WEIGHTS) -> DataFrame:
     """The employed occupations with the highest risk index."""
     return _ranked(employed(scored), "risk_index", weights.risk_top).select(

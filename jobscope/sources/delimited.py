@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from jobscope.functions import parse_number
 from jobscope.sources.tables import ORDER, SourceSpec
 
 # Cell texts read as missing, as common CSV readers do by default.
@@ -52,6 +53,6 @@ def read_csv_source(
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
             continue
         text = F.when(~F.col(name).isin(*null_tokens), F.col(name))
-        value = text if isinstance(f.dataType, T.StringType) else text.try_cast(f.dataType)
+        value = text if isinstance(f.dataType, T.StringType) else parse_number(text, False).try_cast(f.dataType)
         cols.append(value.alias(f.name))
     return ordered.select(*cols, ORDER), problems

@@ -14,6 +14,7 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from jobscope.functions import parse_number
 from jobscope.sources.tables import ORDER, SourceSpec
 
 CELL_SCHEMA = T.StructType([
@@ -46,8 +48,8 @@ def _column_index(letters: str) -> int:
 
 
 def _text(node) -> str:
-    """All text of a string item, rich-text runs concatenated."""
-    return "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
+    """All text of a string item, rich-text runs concatenated, without phonetic guides."""
+    return "".join(t.text or "" for path in (f"{_MAIN}t", f"{_MAIN}r/{_MAIN}t") for t in node.findall(path))
 
 
 def workbook_cells(name: str, content: bytes) -> list[tuple]:
@@ -89,10 +91,18 @@ def workbook_cells(name: str, content: bytes) -> list[tuple]:
 
 def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = []
         for name, content in zip(batch["file"], batch["content"]):
-            rows.extend(workbook_cells(name, bytes(content)))
-        yield pd.DataFrame(rows, columns=[f.name for f in CELL_SCHEMA.fields])
+            try:
+                rows = workbook_cells(name, bytes(content or b""))
+            except (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, KeyError, ValueError, IndexError):
+                rows = [(name, None, None, None, None)]
+            cells = pd.DataFrame(rows, columns=[f.name for f in CELL_SCHEMA.fields])
+            yield cells.astype({c: "Int32" for c in ("sheet", "row_idx", "col_idx")})
+
+
+def decode_workbooks(files: DataFrame) -> DataFrame:
+    """Cells of the workbooks in a table of `file, content`; one row of nulls for a file that is no readable workbook."""
+    return files.mapInPandas(_decode, CELL_SCHEMA)
 
 
 def read_workbook_cells(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
@@ -101,14 +111,14 @@ def read_workbook_cells(spark: SparkSession, folder: str, glob: str = "*.xlsx")
         spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
         .select(F.regexp_extract("path", r"([^/]+)$", 1).alias("file"), "content")
     )
-    return files.mapInPandas(_decode, CELL_SCHEMA)
+    return decode_workbooks(files).filter("sheet is not null")
 
 
 def sheet_table(cells: DataFrame, spec: SourceSpec, headers: dict[str, str], sheet: int = 0) -> DataFrame:
     """The rows of one sheet whose row 0 is a header, as a table with the declared columns.
 
     `headers` maps each declared column to its header text. Values are read as
-    text, then numbers are parsed leniently (`try_cast`). `_ord` is `(file, row_idx)`.
+    text; a number that is no plain decimal is null. `_ord` is `(file, row_idx)`.
     """
     grid = cells.filter(F.col("sheet") == sheet)
     header = grid.filter(F.col("row_idx") == 0).select("file", "col_idx", F.col("value").alias("_header"))
@@ -119,7 +129,7 @@ def sheet_table(cells: DataFrame, spec: SourceSpec, headers: dict[str, str], she
     ]
     rows = body.groupBy("file", "row_idx").agg(*wanted)
     typed = [
-        (F.col(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name).try_cast(f.dataType)).alias(f.name)
+        (F.col(f.name) if isinstance(f.dataType, T.StringType) else parse_number(f.name, False).try_cast(f.dataType)).alias(f.name)
         for f in spec.schema.fields
     ]
     return rows.select(*typed, F.struct(F.col("file"), F.col("row_idx").cast("long").alias("pos")).alias(ORDER))

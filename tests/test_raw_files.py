@@ -5,8 +5,8 @@ from __future__ import annotations
 import os
 import zipfile
 
-from jobscope.plans import prepare
-from jobscope.sources import SOURCES
+from jobscope.plans import jobs, prepare, reports
+from jobscope.sources import SOURCES, landing
 from jobscope.sources.delimited import read_csv_source
 from jobscope.sources.workbook import read_workbook_cells, sheet_table
 
@@ -97,3 +97,45 @@ def test_csv_source_order_and_nulls(spark, scratch):
     assert rows[1].h_median is None and rows[2].h_median == "#"
     wages = {r.soc: (r.wage_median, r.employment) for r in prepare.wage_employment(df).collect()}
     assert wages == {"11-1011": (86.31, 200480.0)}
+
+
+def test_landing_folder_of_csv_files_and_workbooks(spark, scratch):
+    # Made-up files: a byte order mark, quoted commas, quotes and line breaks, a blank line, markers for missing numbers.
+    rated = ('\ufefftitle,extra,soc_code,dv_rating_beta\r\n"Cooks, ""line""\r\nand grill",x,35-2011.00,0.25\r\n\r\n'
+             " Roofers ,,47-2181.00,1d\r\n").encode()
+    path = os.path.join(scratch, "zones.xlsx")
+    write_xlsx(path, [{(0, 0): "job_zone", (0, 1): "soc_code", (1, 0): 3, (1, 1): "35-2011.00", (3, 1): "47-2181.00"}])
+    with open(path, "rb") as f:
+        files = [("rated_exposure_1.csv", rated), ("job_zones_1.xlsx", f.read()), ("age_cells_1.xlsx", b"<html>no such page</html>"),
+                 ("notes.txt", b"x"), ("other.csv", b"a,b\n1,2\n")]
+    spark.createDataFrame([(n, bytearray(c)) for n, c in files], "file string, content binary").write.parquet(f"{scratch}/raw_files.parquet")
+
+    values = {(r.record, r.column): (r.text, r.number) for r in jobs.raw_csv_sources(spark, scratch, f"{scratch}/out").collect()}
+    assert len(values) == 2 * len(SOURCES["rated_exposure"].schema)
+    assert values[0, "title"] == ('Cooks, "line"\r\nand grill', None) and values[1, "title"] == (" Roofers ", None)
+    assert values[0, "dv_rating_beta"] == (None, 0.25)
+    assert values[1, "dv_rating_beta"] == values[1, "human_rating_beta"] == (None, None)
+
+    assert jobs.workbook_cells(spark, scratch, f"{scratch}/out").count() == 5
+    assert [r.file for r in spark.read.option("header", True).csv(f"{scratch}/out/unreadable_workbooks").collect()] == ["age_cells_1.xlsx"]
+
+    tables = landing.tables_from_files(spark.read.parquet(f"{scratch}/raw_files.parquet"))
+    assert set(tables) == {"rated_exposure", "job_zones"}
+    assert tables["rated_exposure"][1] == ["rated_exposure: missing column human_rating_beta"]
+    zones, problems = tables["job_zones"]
+    assert problems == [] and [(r.soc_code, r.job_zone) for r in zones.orderBy("_ord").collect()] == [
+        ("35-2011.00", 3), ("47-2181.00", None)]
+
+
+def test_major_group_profile(spark):
+    scored = spark.createDataFrame(
+        [("11-1011", 10.0, 20.0, 0.8, 0.1, 0.2), ("11-1021", 30.0, None, 0.4, 0.1, 0.6), ("35-2011", 60.0, 10.0, 0.2, 0.9, 0.8),
+         ("35-2012", 0.0, 99.0, 0.2, 0.9, 0.8)],
+        "soc string, employment double, wage_median double, quality_index double, ai_exposure double, risk_index double")
+    wages = spark.createDataFrame(
+        [(" 11-0000 ", "Management", 1), ("11-0000", "Later", 2)], "occ_code string, occ_title string, _ord int")
+    found = {r.major: r for r in reports.major_group_profile(scored, wages).collect()}
+    assert set(found) == {"11", "35", "00"}
+    assert tuple(found["11"])[1:5] == ("Management", 2, 40.0, 20.0) and found["11"].trapped_share == 0.75
+    assert abs(found["11"].quality_index - 0.5) < 1e-12 and found["35"].title is None
+    assert found["00"].employment == 100.0 and found["00"].trapped_share == 0.3 and found["35"].occupations == 1
