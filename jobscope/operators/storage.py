@@ -6,6 +6,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Spark's setting to delete the shuffle files of a query once it has ended.
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the session checkpoints into (`spark.checkpoint.dir`)."""
@@ -30,9 +33,15 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     the fan-out population, the quality rows, the scored table): the table is
     computed once, survives lost executors (it lives in shared storage, not on
     an executor), and keeps the plans of later steps short. Reading it back
-    also gives Spark exact sizes for its join choices.
+    also gives Spark exact sizes for its join choices. The shuffle files behind
+    the table are deleted as soon as it is written, since nothing reads them again.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
