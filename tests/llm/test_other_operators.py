@@ -93,3 +93,12 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, odd):
         assert after.schema.simpleString() == docs.schema.simpleString(), name
         assert 0.85 * docs.count() <= after.count() <= 1.15 * docs.count(), name
     assert corpus_pipeline.STAGES[-1][1](spark, docs, odd).count() == docs.count()
+
+
+def test_documents_without_any_language_label_stay(spark):
+    import corpus_pipeline
+
+    texts = ["ein kurzer Text", "é", "12 + 3", "", None]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, "")
+    assert [tuple(r) for r in kept.orderBy("doc_id").collect()] == [(0, texts[0], None), (1, texts[1], None)]
