@@ -102,3 +102,13 @@ def test_documents_without_any_language_label_stay(spark):
     docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
     kept = corpus_pipeline.keep_identified_languages(spark, docs, "")
     assert [tuple(r) for r in kept.orderBy("doc_id").collect()] == [(0, texts[0], None), (1, texts[1], None)]
+
+
+def test_missing_language_labels_are_filled_in(spark):
+    import corpus_pipeline
+
+    rows = [(0, "the cat and the dog are asleep", "en"), (1, "der Hund und die Katze schlafen", "de"),
+            (2, "die Katze und der Hund", None), (3, "the dog and the cat", None), (4, "12 + 3", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, "")
+    assert {r.doc_id: r.lang for r in kept.collect()} == {0: "en", 1: "de", 2: "de", 3: "en"}
