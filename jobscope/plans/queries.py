@@ -27,9 +27,11 @@ def _scored(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.scored_rows(spark, _sources(spark, tables_dir))
 
 
-def _published(spark: SparkSession, tables_dir: str, folder: str, name: str, report: DataFrame) -> DataFrame:
+def _published(
+    spark: SparkSession, tables_dir: str, folder: str, name: str, report: DataFrame, single_file: bool = True
+) -> DataFrame:
     """Write a report under the output folder of these tables, and return it."""
-    jobs.write_csv(report, f"{jobs.default_output_dir(spark, tables_dir)}/{folder}/{name}")
+    jobs.write_csv(report, f"{jobs.default_output_dir(spark, tables_dir)}/{folder}/{name}", single_file)
     return report
 
 
@@ -353,7 +355,7 @@ def trapped_workers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def good_safe_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Low-exposure occupations with quality above the median, best first."""
-    return _published(spark, tables_dir, jobs.REPORTS, "good_safe_jobs", reports.good_safe_jobs(_scored(spark, tables_dir)))
+    return _published(spark, tables_dir, jobs.REPORTS, "good_safe_jobs", reports.good_safe_jobs(_scored(spark, tables_dir)), single_file=False)
 
 
 def top_task_residual(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -363,7 +365,7 @@ def top_task_residual(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def career_viable_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Good safe jobs whose age ratio and wage reach the medians of the scored table."""
-    return _published(spark, tables_dir, jobs.REPORTS, "career_viable_jobs", reports.career_viable_jobs(_scored(spark, tables_dir)))
+    return _published(spark, tables_dir, jobs.REPORTS, "career_viable_jobs", reports.career_viable_jobs(_scored(spark, tables_dir)), single_file=False)
 
 
 def total_population_risk(spark: SparkSession, tables_dir: str) -> DataFrame:

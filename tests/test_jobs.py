@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from jobscope.plans import jobs
+from jobscope.plans import jobs, queries, reports
 from tests.brute import Pipeline
 from tests.test_pipeline_brute import SCORED, check
 
@@ -60,3 +60,12 @@ def test_missing_required_source_fails(spark, data_root, scratch):
     os.makedirs(empty)
     with pytest.raises(ValueError):
         jobs.land_raw_sources(spark, empty, os.path.join(scratch, "out"))
+
+
+@pytest.mark.parametrize("name", ["good_safe_jobs", "career_viable_jobs"])
+def test_reports_without_a_row_limit_are_written_by_several_tasks(spark, scratch, monkeypatch, name):
+    monkeypatch.setattr(queries, "_scored", lambda *_: None)
+    monkeypatch.setattr(reports, name, lambda _: spark.range(0, 100, 1, 4))
+    getattr(queries, name)(spark, scratch)
+    written = spark.read.csv(f"{jobs.default_output_dir(spark, scratch)}/{jobs.REPORTS}/{name}", header=True)
+    assert written.count() == 100 and len(written.inputFiles()) == 4
