@@ -3,8 +3,8 @@
 Every document's set of word shingles gets `BANDS * ROWS` minima. Bands of
 whole minima propose candidates; the low `2` bits of each minimum, packed into
 words, estimate a candidate's similarity by counting bits, with the chance
-agreement of two-bit values taken out; survivors are confirmed on the full
-shingle sets.
+agreement of two-bit values taken out; survivors, and all candidates with few
+shingles, are confirmed on the full shingle sets.
 
 A group of copies is never expanded into all its pairs. Documents with equal
 sets are merged first. Within a band's bucket every document is compared with
@@ -28,8 +28,10 @@ from jobscope.llm.text import map_rows, mix, shingle_hashes, word_hashes
 from jobscope.operators import materialize
 
 BANDS, ROWS = 32, 5
-#: A pair at the threshold has an estimate this far below it with a chance under one in a million.
+#: A pair at the threshold hardly ever has an estimate this far below it, unless it has few shingles.
 ESTIMATE_SLACK = 0.2
+#: Documents with fewer shingles are compared without an estimate, which spreads too widely for them.
+FEW_SHINGLES = 32
 
 _HASHES = BANDS * ROWS
 _PLANE_WORDS = -(-_HASHES // 64)
@@ -112,7 +114,7 @@ def near_duplicates(
         rows, f"id {docs.schema[key].dataType.simpleString()}, n long, digest binary, bands array<long>, bits array<long>",
         _signatures(shingle_words)), "signatures")
     usable = signed.filter("n > 0 and id is not null")
-    leaders = usable.groupBy("digest").agg(F.min_by(F.struct("id", "bands", "bits"), "id").alias("lead")).select(
+    leaders = usable.groupBy("digest").agg(F.min_by(F.struct("id", "n", "bands", "bits"), "id").alias("lead")).select(
         "digest", "lead.*")
     leaders = materialize(leaders, "leaders")
 
@@ -124,12 +126,15 @@ def near_duplicates(
         rows.join(wanted, "id", "left_semi"), f"id {docs.schema[key].dataType.simpleString()}, shingles array<long>",
         _shingle_sets(shingle_words)).dropDuplicates(["id"]), "shingles")
 
-    bits = leaders.select("id", "bits")
+    bits = leaders.select("id", "n", "bits")
+
+    def promising(n: Column, other_n: Column, a: Column, b: Column) -> Column:
+        return (F.least(n, other_n) < FEW_SHINGLES) | (estimated_similarity(a, b) >= percent / 100 - ESTIMATE_SLACK)
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """Pairs `a, b` that hold on the full sets, after the cheap estimate has dropped most others."""
-        near = (pairs.join(bits.toDF("a", "bits_a"), "a").join(bits.toDF("b", "bits_b"), "b")
-                .filter(estimated_similarity(F.col("bits_a"), F.col("bits_b")) >= percent / 100 - ESTIMATE_SLACK)
+        near = (pairs.join(bits.toDF("a", "n_a", "bits_a"), "a").join(bits.toDF("b", "n_b", "bits_b"), "b")
+                .filter(promising(F.col("n_a"), F.col("n_b"), F.col("bits_a"), F.col("bits_b")))
                 .select("a", "b"))
         both = near.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
         common = F.size(F.array_intersect("set_a", "set_b"))
@@ -165,7 +170,7 @@ def near_duplicates(
             common = F.size(F.array_intersect("short", "other_short")) + 2
             pairs = split.join(strays, "bucket").filter(
                 (F.col("part") != F.col("other_part"))
-                & (estimated_similarity(F.col("bits"), F.col("other_bits")) >= percent / 100 - ESTIMATE_SLACK)
+                & promising(F.size("short"), F.size("other_short"), F.col("bits"), F.col("other_bits"))
                 & once & (100 * common >= percent * (F.size("short") + F.size("other_short") - common))
             ).select(*ordered("id", "other_id"))
         else:
