@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from jobscope.llm import (
     language,
+    lm_scoring,
     minhash,
     mixing,
     neighbours,
     passages,
     quality_classifier,
     quality_rules,
+    resampling,
     sentencepiece_codec,
     url_filter,
     warc,
@@ -129,3 +131,15 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     score = quality_classifier.quality_score(F.col("text"), model)
     return docs.select("doc_id", "held_out", score.alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much their word pairs are like those of the benchmark texts."""
+    return resampling.resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document, by a model of the six sevenths that are not held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scores = lm_scoring.score_documents(_table(spark, tables_dir, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

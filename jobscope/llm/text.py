@@ -22,6 +22,8 @@ BLANKS = r"[\x20\x09-\x0D]+"
 
 #: Converted rows that a Python worker holds at a time.
 RESULT_ROWS = 256
+#: The same for narrow rows.
+STREAMED_ROWS = 4096
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -91,6 +93,25 @@ def map_rows(df: DataFrame, schema: str, convert) -> DataFrame:
     return df.mapInArrow(run, spark_schema)
 
 
+def stream_rows(df: DataFrame, schema: str, convert) -> DataFrame:
+    """Apply `convert(rows) -> rows` to all rows of a task in their order; rows are tuples, read and written as they come.
+
+    `schema` is the result's, as a DDL string.
+    """
+    spark_schema = T._parse_datatype_string(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark.sql.pandas.types import to_arrow_schema
+
+        arrow_schema = to_arrow_schema(spark_schema)
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for part in batched(convert(rows), STREAMED_ROWS):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, f.type) for c, f in zip(zip(*part), arrow_schema)], schema=arrow_schema)
+
+    return df.mapInArrow(run, spark_schema)
+
+
 def steady_sample(df: DataFrame, key: str, rows: int, group: str | None = None) -> DataFrame:
     """At most `rows` rows (of each `group`), the same ones on every run whatever the partitioning.
 
