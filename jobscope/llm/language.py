@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobscope.llm.text import letter_ngram_counts, map_rows, steady_sample
+from jobscope.llm.text import letter_ngram_counts, map_rows, sampled_texts
 
 BUCKETS = 2048
 #: Rows per language that a model is fitted on; more rows than this add nothing measurable.
@@ -89,15 +89,15 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from at most `rows_per_language` whole texts per language.
 
-    Rows without a text or language are left out. Without any labelled row the
+    Rows without a key, text or language are left out. Without any labelled row the
     model has no language and every text is undetermined.
     """
-    usable = labelled.select(F.col(key).alias("id"), F.col(text).alias("text"), F.col(language).alias("language")).filter(
-        "text is not null and language is not null")
-    chosen = steady_sample(usable, "id", rows_per_language, "language")
+    usable = labelled.select(F.col(key).alias("id"), F.col(text).alias("text"), F.col(language).alias("label")).filter(
+        "text is not null and label is not null")
+    chosen = sampled_texts(usable.select("id", "text"), usable.select("id", "label"), rows_per_language, per_label=True)
 
     def convert(columns):
-        for name, body in zip(columns["language"], columns["text"]):
+        for name, body in zip(columns["label"], columns["text"]):
             yield name, features(body).tobytes()
 
     rows = sorted((r.language, bytes(r.x)) for r in map_rows(chosen, "language string, x binary", convert).toLocalIterator())

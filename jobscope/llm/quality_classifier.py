@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobscope.llm.text import map_rows, steady_sample, word_hashes
+from jobscope.llm.text import map_rows, sampled_texts, word_hashes
 
 BUCKETS = 4096
 #: The hashed vectors and the one for an immediately repeated word.
@@ -78,21 +78,24 @@ def train(bags: np.ndarray, labels: np.ndarray, epochs: int = 20, batch: int = 3
 
 
 def fit_quality_classifier(
-    labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", rows: int = FIT_ROWS
+    docs: DataFrame, labels: DataFrame | None = None, key: str = "doc_id", text: str = "text", label: str = "quality",
+    rows: int = FIT_ROWS,
 ) -> EmbeddingClassifier:
     """Learn from at most `rows` labelled whole texts, the same ones on every run.
 
-    Rows whose label is null are left out; a null text counts as empty. Without
+    `labels` holds the labels by key; without it `docs` does. Null keys and keys
+    without a label of 0 or 1 are left out; a null text counts as empty. Without
     labelled rows every text gets one half.
     """
-    usable = labelled.select(F.col(key).alias("id"), F.col(text).alias("text"), F.col(label).cast("int").alias("label")).filter(
+    marks = (docs if labels is None else labels).select(F.col(key).alias("id"), F.col(label).cast("int").alias("label")).filter(
         "label in (0, 1)")
+    chosen = sampled_texts(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), marks, rows)
 
     def convert(columns):
         for key_, body, mark in zip(columns["id"], columns["text"], columns["label"]):
             yield key_, mark, bag(body).tobytes()
 
-    bags = map_rows(steady_sample(usable, "id", rows), f"id {labelled.schema[key].dataType.simpleString()}, label int, bag binary", convert)
+    bags = map_rows(chosen, f"id {docs.schema[key].dataType.simpleString()}, label int, bag binary", convert)
     found = sorted((str(r.id), r.label, bytes(r.bag)) for r in bags.toLocalIterator())
     x = np.frombuffer(b"".join(r[2] for r in found), np.float32).reshape(-1, VECTORS)
     return train(x, np.array([r[1] for r in found], np.int64))

@@ -126,8 +126,7 @@ def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFram
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The chance that a document is of good quality, from a model of the labelled other four fifths."""
     docs = _table(spark, tables_dir, "documents").withColumn("held_out", _held_out())
-    labels = _table(spark, tables_dir, "labels").select("doc_id", "quality")
-    model = quality_classifier.fit_quality_classifier(docs.filter("not held_out").join(labels, "doc_id"))
+    model = quality_classifier.fit_quality_classifier(docs.filter("not held_out"), _table(spark, tables_dir, "labels"))
     score = quality_classifier.quality_score(F.col("text"), model)
     return docs.select("doc_id", "held_out", score.alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.3).cast("int"))

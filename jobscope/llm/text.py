@@ -122,3 +122,16 @@ def steady_sample(df: DataFrame, key: str, rows: int, group: str | None = None)
         return df.orderBy(order, key).limit(rows)
     rank = F.row_number().over(Window.partitionBy(group).orderBy(order, F.col(key)))
     return df.withColumn("_rank", rank).filter(F.col("_rank") <= rows).drop("_rank")
+
+
+def sampled_texts(docs: DataFrame, labels: DataFrame, rows: int, per_label: bool = False) -> DataFrame:
+    """`id, label, text` for at most `rows` labelled keys (of each label), the same ones on every run.
+
+    `docs` holds `id, text` and `labels` holds `id, label`. Keys are chosen first, so only
+    the texts of chosen ones leave the tasks that read them. Of rows that repeat a
+    key the least text and label count; null keys are left out.
+    """
+    known = labels.join(docs.select("id"), "id", "left_semi").groupBy("id").agg(F.min("label").alias("label"))
+    chosen = steady_sample(known, "id", rows, "label" if per_label else None)
+    # At most `rows` short rows (per label).
+    return docs.join(F.broadcast(chosen), "id").groupBy("id", "label").agg(F.min("text").alias("text"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobscope.operators import materialize
+
 _DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _END = "\r\n"
@@ -45,7 +47,8 @@ def write_archive(
     body = F.coalesce(F.col(payload), F.lit("")).cast("binary")
     rows = pages.select(F.col(key).alias("id"), F.col(url).alias("url"), body.alias("payload"))
     named = rows.withColumn("digest", F.sha2("payload", 256))
-    firsts = named.groupBy("digest").agg(F.min("id").alias("first"))
+    # Written before the join: Spark splits a frequent digest only where no aggregate stands between shuffle and join.
+    firsts = materialize(named.groupBy("digest").agg(F.min("id").alias("first")), "firsts")
     # Equal payloads are dropped inside each task first, so a payload crosses the network about once.
     named.select("digest", "payload").dropDuplicates(["digest"]).write.parquet(f"{path}/payloads")
 
@@ -89,6 +92,6 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def header_field(record: Column, name: str) -> Column:
-    """A named field of a record's WARC header, or null."""
+    """A named field of a record's WARC header, or null; only a line feed ends a line."""
     head = F.substring_index(F.decode(record, "ISO-8859-1"), _END * 2, 1)
-    return F.nullif(F.regexp_extract(head, rf"(?m)^{name}: ([^\r\n]*)", 1), F.lit(""))
+    return F.nullif(F.regexp_extract(head, rf"(?md)^{name}: ([^\r\n]*)", 1), F.lit(""))
