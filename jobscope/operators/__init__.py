@@ -12,9 +12,10 @@ from jobscope.operators.ordering import (
 )
 from jobscope.operators.ranking import top_k, with_global_position
 from jobscope.operators.stats import exact_medians, median_stats, table_stats
-from jobscope.operators.storage import checkpoint_dir, materialize, scratch_path
+from jobscope.operators.storage import ScratchTables, checkpoint_dir, materialize, scratch_path
 
 __all__ = [
+    "ScratchTables",
     "checkpoint_dir",
     "exact_medians",
     "first_containment_match",

@@ -26,15 +26,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/jobscope/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
-    """Write `df` as a Parquet table in the shared checkpoint folder and continue from it.
+def _write_scratch(df: DataFrame, name: str) -> str:
+    """Write `df` as a Parquet table under the checkpoint folder; returns its path.
 
-    Used at branch points that several later steps read (the context matrix,
-    the fan-out population, the quality rows, the scored table): the table is
-    computed once, survives lost executors (it lives in shared storage, not on
-    an executor), and keeps the plans of later steps short. Reading it back
-    also gives Spark exact sizes for its join choices. The shuffle files behind
-    the table are deleted as soon as it is written, since nothing reads them again.
+    The shuffle files behind the table are deleted as soon as it is written, since nothing reads them again.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
@@ -44,4 +39,36 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
+    return path
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write `df` as a Parquet table in the shared checkpoint folder and continue from it.
+
+    Used at branch points that several later steps read (the context matrix,
+    the fan-out population, the quality rows, the scored table): the table is
+    computed once, survives lost executors (it lives in shared storage, not on
+    an executor), and keeps the plans of later steps short. Reading it back
+    also gives Spark exact sizes for its join choices.
+    """
+    return df.sparkSession.read.schema(df.schema).parquet(_write_scratch(df, name))
+
+
+class ScratchTables:
+    """Intermediate tables of one job, which it deletes once no later step reads them."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._paths: dict[str, str] = {}
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """As `materialize`, under a name that `drop` takes."""
+        self._paths[name] = _write_scratch(df, name)
+        return self._spark.read.schema(df.schema).parquet(self._paths[name])
+
+    def drop(self, *names: str) -> None:
+        """Delete tables that this object wrote. Nothing that still reads them may run later."""
+        context = self._spark.sparkContext
+        for name in names:
+            path = context._jvm.org.apache.hadoop.fs.Path(self._paths.pop(name))
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
