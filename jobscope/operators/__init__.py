@@ -10,7 +10,8 @@ from jobscope.operators.ordering import (
     first_row_per_key,
     keyed_lookup,
 )
-from jobscope.operators.ranking import top_k, with_global_position
+from jobscope.operators.profiles import nearest_profiles
+from jobscope.operators.ranking import top_k, with_global_position, with_mean_ranks
 from jobscope.operators.stats import exact_medians, median_stats, table_stats
 from jobscope.operators.storage import ScratchTables, checkpoint_dir, materialize, scratch_path
 
@@ -24,8 +25,10 @@ __all__ = [
     "keyed_lookup",
     "materialize",
     "median_stats",
+    "nearest_profiles",
     "scratch_path",
     "table_stats",
     "top_k",
     "with_global_position",
+    "with_mean_ranks",
 ]

@@ -59,3 +59,18 @@ def with_global_position(
     if running_sum:
         out = out.withColumn(running_sum[1], F.col("_s0") + F.coalesce(F.col("_rs"), F.lit(0.0)))
     return out.drop("_range", "_rn", "_rs", "_n0", "_s0")
+
+
+def with_mean_ranks(df: DataFrame, group: str, value: str, rank: str) -> DataFrame:
+    """Add the 1-based rank of `value` within each group; equal values share their mean rank, nulls have none.
+
+    Distinct values are counted first, and positions come from their running
+    count in range partitions, so a group of all rows is never in one task.
+    """
+    counts = df.filter(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).cast("double").alias("_k"))
+    placed = materialize(
+        with_global_position(counts, [F.asc(group), F.asc(value)], "_at", running_sum=("_k", "_upto")).drop("_at"), "ranks")
+    starts = placed.groupBy(group).agg(F.min(F.col("_upto") - F.col("_k")).alias("_start"))
+    ranks = placed.join(starts, group).select(
+        group, value, (F.col("_upto") - F.col("_start") - (F.col("_k") - 1) / 2).alias(rank))
+    return df.join(ranks, [group, value], "left")

@@ -1,9 +1,10 @@
-"""Table-wide statistics as uncorrelated scalar subqueries.
+"""Table-wide statistics that rows read as constants.
 
-A statistic (an extent, an exact median, a count) is computed once by Spark as
-a one-row aggregate and read by every row as a constant. No cross join and no
+An extent or a count is an uncorrelated scalar subquery: Spark computes it once as
+a one-row aggregate. No cross join and no
 round trip through the driver is involved: Spark plans it as a scalar subquery
-whose single row it evaluates before the main stage.
+whose single row it evaluates before the main stage. Exact medians are found by
+bracketing in two small jobs and enter rows as literals.
 """
 
 from __future__ import annotations
@@ -23,48 +24,65 @@ def table_stats(df: DataFrame, **aggs: Column) -> Column:
     return row.select(F.struct(*row.columns).alias("stats")).scalar()
 
 
+#: Accuracy of the quantile sketches: a rank is off by at most one in so many rows.
+SKETCH_ACCURACY = 10_000
+#: Distinct values per column among which the driver picks a median.
+PICKED_VALUES = 1_000_000
+
+
+def _medians(df: DataFrame, cols: Sequence[str]) -> list[float | None]:
+    """The exact median of each column's non-null values, null for a column without any.
+
+    Two values from a quantile sketch bracket each median. While a bracket can
+    still hold too many values, a sketch of its own rows narrows it. Then one
+    aggregation counts the rows below each bracket and every value inside it.
+    """
+    values = [F.col(c).cast("double") for c in cols]
+    spans = [(float("-inf"), float("inf"))] * len(cols)
+    shares, margin, narrow = [0.5] * len(cols), 2 / SKETCH_ACCURACY, False
+    while not narrow:
+        held = [F.when(x.between(*span), x) for x, span in zip(values, spans)]
+        row = df.agg(*[F.count(x) for x in held], *[
+            F.percentile_approx(x, [max(p - margin, 0.0), min(p + margin, 1.0)], SKETCH_ACCURACY) for x, p in zip(held, shares)]).first()
+        inside, spans = row[: len(cols)], [tuple(found or (0.0, 0.0)) for found in row[len(cols) :]]
+        narrow = max(inside) * 2 * margin <= PICKED_VALUES
+        if not narrow:
+            row = df.agg(*[F.count_if(x < low) for x, (low, _) in zip(values, spans)],
+                         *[F.count_if(x.between(*span)) for x, span in zip(values, spans)], *[F.count(x) for x in values]).first()
+            below, held_rows, rows = row[: len(cols)], row[len(cols) : 2 * len(cols)], row[2 * len(cols) :]
+            shares = [((n - 1) / 2 - b) / max(h, 1) for n, b, h in zip(rows, below, held_rows)]
+
+    def place(x: Column, low: float, high: float) -> Column:
+        return F.when(x < low, float("-inf")).when(x > high, float("inf")).otherwise(x)
+
+    cells = [F.struct(F.lit(i).alias("column"), place(x, *span).alias("x")) for i, (x, span) in enumerate(zip(values, spans))]
+    counted = df.select(F.inline(F.array(*cells))).filter("x is not null").groupBy("column", "x").agg(F.count(F.lit(1)).alias("n"))
+    found: list[dict[float, int]] = [{} for _ in cols]
+    for r in counted.collect():  # at most PICKED_VALUES per column, and one on each side
+        found[r["column"]][r.x] = r.n
+    return [_middle(sorted(counts.items())) for counts in found]
+
+
+def _middle(counts: list[tuple[float, int]]) -> float | None:
+    """The median of sorted values given with their counts."""
+    rows, seen, middle = sum(n for _, n in counts), 0, []
+    for x, n in counts:
+        middle += [x for rank in ((rows - 1) // 2, rows // 2) if seen <= rank < seen + n]
+        seen += n
+    return sum(middle) / 2 if middle else None
+
+
 def exact_medians(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """One row holding, per column of `cols`, the exact median of its non-null values.
 
     An even count averages the two middle values; a column with no values gives
-    null. No task holds a whole column: values are counted per (column, value) with
-    map-side partial aggregation, so a value repeated in a third of all rows
-    becomes one row with its count; the counted values are ordered by range
-    partitioning with per-range offsets (`with_global_position`); and the middle
-    ranks are picked from the running counts. All columns share one pass.
+    null. No task holds or sorts a whole column.
     """
-    from jobscope.operators.ranking import with_global_position
-
-    stacked = df.select(
-        F.explode(F.array(*[
-            F.struct(F.lit(i).alias("_c"), F.col(c).cast("double").alias("_x")) for i, c in enumerate(cols)
-        ])).alias("_s")
-    ).select("_s._c", "_s._x").filter(F.col("_x").isNotNull())
-    counts = stacked.groupBy("_c", "_x").agg(F.count(F.lit(1)).cast("double").alias("_k"))
-    ranked = with_global_position(
-        counts, [F.col("_c").asc(), F.col("_x").asc()], position="_pos", running_sum=("_k", "_cum")
-    )
-    # One row per column: where its values start in the running count, and how many there are.
-    per_column = ranked.groupBy("_c").agg(
-        F.min(F.col("_cum") - F.col("_k")).alias("_start"), F.sum("_k").alias("_n")
-    )
-    end = F.col("_cum") - F.col("_start")
-    lower = F.floor((F.col("_n") - 1) / 2)
-    upper = F.floor(F.col("_n") / 2)
-
-    def holds(rank: Column) -> Column:
-        return (end - F.col("_k") <= rank) & (rank < end)
-
-    # At most len(cols) rows: a bounded broadcast.
-    located = ranked.join(F.broadcast(per_column), "_c").filter(holds(lower) | holds(upper))
-    middle = located.groupBy("_c").agg(
-        ((F.max(F.when(holds(lower), F.col("_x"))) + F.max(F.when(holds(upper), F.col("_x")))) / 2).alias("_m")
-    )
-    return middle.agg(*[F.max(F.when(F.col("_c") == i, F.col("_m"))).alias(c) for i, c in enumerate(cols)])
+    found = _medians(df, cols)
+    return df.sparkSession.range(1).select(*[F.lit(m).cast("double").alias(c) for m, c in zip(found, cols)])
 
 
 def median_stats(df: DataFrame, **named: str) -> Column:
-    """A struct-valued scalar subquery of exact medians: field `name` is the median of column `named[name]`."""
-    names = list(named)
-    row = exact_medians(df, [named[n] for n in names])
-    return row.select(F.struct(*[F.col(named[n]).alias(n) for n in names]).alias("medians")).scalar()
+    """A struct of exact medians, computed at once: field `name` is the median of column `named[name]`."""
+    found = _medians(df, list(named.values()))
+    return F.struct(*[F.lit(m).cast("double").alias(name) for m, name in zip(found, named)])

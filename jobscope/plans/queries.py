@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from jobscope.functions import base_code, exact_mean, major_group, normalize_title
 from jobscope.operators import first_row_per_key
-from jobscope.plans import jobs, prepare, reports, scores
+from jobscope.plans import analysis, jobs, prepare, reports, scores
 from jobscope.sources import EXPOSURE_OBSERVED, SOURCES, load_sources
 
 
@@ -238,23 +238,23 @@ def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.feature_table(spark, src, population).select(*scores.FEATURE_COLUMNS)
 
 
-def _quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scores.quality_rows(spark, _sources(spark, tables_dir))
+def _quality(spark: SparkSession, tables_dir: str, unused: tuple[str, ...] = ()) -> DataFrame:
+    return scores.quality_rows(spark, _sources(spark, tables_dir).without(*unused))
 
 
 def employment_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Projected employment change per feature row by the three-tier title match, scaled."""
-    return _quality(spark, tables_dir).select("soc", "pct_emp_change", "employment_outlook")
+    return _quality(spark, tables_dir, ("age_cells",)).select("soc", "pct_emp_change", "employment_outlook")
 
 
 def age_sustainability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Older-to-younger worker ratio per feature row, median-filled and scaled."""
-    return _quality(spark, tables_dir).select("soc", "age_ratio", "age_sustainability")
+    return _quality(spark, tables_dir, ("employment_projections",)).select("soc", "age_ratio", "age_sustainability")
 
 
 def compensation_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median-filled hourly median wage scaled over all feature rows."""
-    return _quality(spark, tables_dir).select("soc", "wage_median", "compensation")
+    return _quality(spark, tables_dir, ("age_cells", "employment_projections")).select("soc", "wage_median", "compensation")
 
 
 def quality_index(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -264,7 +264,7 @@ def quality_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trapped_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occupations paid below the median wage whose own job zone is 2 or lower."""
-    return _quality(spark, tables_dir).select("soc", "wage_median", "job_zone", "trapped")
+    return _quality(spark, tables_dir, ("age_cells", "employment_projections")).select("soc", "wage_median", "job_zone", "trapped")
 
 
 def projection_match_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -325,9 +325,9 @@ def exposure_source_comparison(spark: SparkSession, tables_dir: str) -> DataFram
     """
     src = _sources(spark, tables_dir)
     quality = first_row_per_key(scores.quality_rows(spark, src), ["soc"], "_ord", ["title", "quality_index"])
-    observed = prepare.observed_exposure_by_soc(src.observed_exposure).select(
+    observed = prepare.observed_exposure_by_soc(src.get_or_empty(spark, "observed_exposure")).select(
         "soc", F.coalesce("observed_coverage", F.lit(0.0)).alias("observed_exposure"))
-    rated = prepare.rated_exposure_by_soc(src.rated_exposure).select(
+    rated = prepare.rated_exposure_by_soc(src.get_or_empty(spark, "rated_exposure")).select(
         "soc", F.coalesce("dv_rating_beta", "human_rating_beta", F.lit(0.0)).alias("rated_exposure"))
     rows = quality.join(observed.join(rated, "soc", "full"), "soc")
     low = F.lit(1.0) - F.col("quality_index")
@@ -343,7 +343,7 @@ def join_keep_left_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     src = _sources(spark, tables_dir)
     occupations = src.occupation_data.select("soc_code", "title", "description")
     ratings = ["dv_rating_alpha", "dv_rating_beta", "human_rating_alpha", "human_rating_beta"]
-    return occupations.join(src.rated_exposure.select("soc_code", *ratings), "soc_code", "left")
+    return occupations.join(src.get_or_empty(spark, "rated_exposure").select("soc_code", *ratings), "soc_code", "left")
 
 
 # ------------------------------------------------------------ reports
@@ -429,6 +429,24 @@ def approx_score_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.approx_score_medians(_scored(spark, tables_dir))
 
 
+# ------------------------------------------------------------ studies
+
+def trapped_exit_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every low-exposure, low-quality occupation, the five good safe jobs with the most similar activities."""
+    src = _sources(spark, tables_dir)
+    return analysis.trapped_exit_options(scores.scored_rows(spark, src), src.work_activities)
+
+
+def weight_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the risk ranking depends on each weight of the quality and risk indices."""
+    return analysis.weight_sensitivity(_scored(spark, tables_dir))
+
+
+def score_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per scored occupation, which quality dimensions rest on its own data."""
+    return analysis.score_evidence(spark, _sources(spark, tables_dir))
+
+
 # ------------------------------------------------------------ streams
 
 def streaming_context_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:

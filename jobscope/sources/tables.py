@@ -153,6 +153,15 @@ class SourceSet:
             self._opened[name] = df
         return self._opened[name]
 
+    def get_or_empty(self, spark: SparkSession, name: str) -> DataFrame:
+        """A source, or an empty table with its columns where it is optional and absent."""
+        df = self.get(name)
+        return df if df is not None else empty_source(spark, SOURCES[name])
+
+    def without(self, *names: str) -> SourceSet:
+        """The same sources less some optional ones, for results that do not depend on those."""
+        return SourceSet(lambda name: (None, ["not needed"]) if name in names else self._reader(name))
+
     def check_all(self) -> dict[str, DataFrame | None]:
         """Open every source; fails on the first required source that is unusable."""
         return {name: self.get(name) for name in SOURCES}

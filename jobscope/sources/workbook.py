@@ -16,6 +16,8 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import batched
+from typing import BinaryIO
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -34,6 +36,9 @@ CELL_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
+#: Cells that a task converts at a time.
+CELLS_AT_ONCE = 10_000
+
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
@@ -52,9 +57,33 @@ def _text(node) -> str:
     return "".join(t.text or "" for path in (f"{_MAIN}t", f"{_MAIN}r/{_MAIN}t") for t in node.findall(path))
 
 
-def workbook_cells(name: str, content: bytes) -> list[tuple]:
-    """Decode one `.xlsx` workbook into `(file, sheet, row_idx, col_idx, value)` tuples."""
-    out = []
+def _sheet_rows(sheet: BinaryIO) -> Iterator[ElementTree.Element]:
+    """The rows of a sheet's XML, each forgotten before the next one is read."""
+    data = None
+    for event, node in ElementTree.iterparse(sheet, ("start", "end")):
+        if event == "start" and node.tag == f"{_MAIN}sheetData":
+            data = node
+        elif event == "end" and node.tag == f"{_MAIN}row":
+            yield node
+            if data is not None:
+                data.clear()
+
+
+def _cell_value(cell: ElementTree.Element, shared: list[str]) -> str | None:
+    """The text of a cell; null or empty for a cell without a value."""
+    kind, v = cell.get("t"), cell.findtext(f"{_MAIN}v")
+    if kind == "inlineStr":
+        node = cell.find(f"{_MAIN}is")
+        return _text(node) if node is not None else None
+    if not v:
+        return None
+    if kind == "s":
+        return shared[int(v)]
+    return {"1": "True"}.get(v, "False") if kind == "b" else v
+
+
+def workbook_cells(name: str, content: bytes) -> Iterator[tuple]:
+    """Decode one `.xlsx` workbook into `(file, sheet, row_idx, col_idx, value)` tuples, row by row."""
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         names = set(zf.namelist())
         shared = []
@@ -67,37 +96,30 @@ def workbook_cells(name: str, content: bytes) -> list[tuple]:
         for sheet_no, sheet in enumerate(book.iter(f"{_MAIN}sheet")):
             target = targets[sheet.get(f"{_REL}id")]
             part = posixpath.normpath(target.lstrip("/") if target.startswith("/") else posixpath.join("xl", target))
-            root = ElementTree.fromstring(zf.read(part))
-            for row_no, row in enumerate(root.iter(f"{_MAIN}row")):
-                r = int(row.get("r")) - 1 if row.get("r") else row_no
-                for col_no, cell in enumerate(row.iter(f"{_MAIN}c")):
-                    ref = _REF.fullmatch(cell.get("r") or "")
-                    c = _column_index(ref.group(1)) if ref else col_no
-                    kind = cell.get("t")
-                    v = cell.find(f"{_MAIN}v")
-                    if kind == "s" and v is not None:
-                        value = shared[int(v.text)]
-                    elif kind == "inlineStr":
-                        node = cell.find(f"{_MAIN}is")
-                        value = _text(node) if node is not None else None
-                    elif kind == "b" and v is not None:
-                        value = "True" if v.text == "1" else "False"
-                    else:
-                        value = v.text if v is not None else None
-                    if value is not None and value != "":
-                        out.append((name, sheet_no, r, c, value))
-    return out
+            with zf.open(part) as stream:
+                for row_no, row in enumerate(_sheet_rows(stream)):
+                    r = int(row.get("r")) - 1 if row.get("r") else row_no
+                    for col_no, cell in enumerate(row.iter(f"{_MAIN}c")):
+                        ref = _REF.fullmatch(cell.get("r") or "")
+                        value = _cell_value(cell, shared)
+                        if value:
+                            yield name, sheet_no, r, _column_index(ref.group(1)) if ref else col_no, value
 
 
 def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for name, content in zip(batch["file"], batch["content"]):
+            data = bytes(content or b"")
             try:
-                rows = workbook_cells(name, bytes(content or b""))
-            except (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, KeyError, ValueError, IndexError):
-                rows = [(name, None, None, None, None)]
-            cells = pd.DataFrame(rows, columns=[f.name for f in CELL_SCHEMA.fields])
-            yield cells.astype({c: "Int32" for c in ("sheet", "row_idx", "col_idx")})
+                # Read through once before any cell is returned: a damaged file has none.
+                for _ in workbook_cells(name, data):
+                    pass
+                rows = workbook_cells(name, data)
+            except (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, KeyError, ValueError, IndexError, TypeError):
+                rows = iter([(name, None, None, None, None)])
+            for part in batched(rows, CELLS_AT_ONCE):
+                cells = pd.DataFrame(part, columns=[f.name for f in CELL_SCHEMA.fields])
+                yield cells.astype({c: "Int32" for c in ("sheet", "row_idx", "col_idx")})
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
