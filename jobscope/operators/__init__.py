@@ -13,7 +13,7 @@ from jobscope.operators.ordering import (
 from jobscope.operators.profiles import nearest_profiles
 from jobscope.operators.ranking import top_k, with_global_position, with_mean_ranks
 from jobscope.operators.stats import exact_medians, median_stats, table_stats
-from jobscope.operators.storage import ScratchTables, checkpoint_dir, materialize, scratch_path
+from jobscope.operators.storage import ScratchTables, checkpoint_dir, materialize, publish, published, scratch_path
 
 __all__ = [
     "ScratchTables",
@@ -26,6 +26,8 @@ __all__ = [
     "materialize",
     "median_stats",
     "nearest_profiles",
+    "publish",
+    "published",
     "scratch_path",
     "table_stats",
     "top_k",

@@ -1,8 +1,10 @@
-"""Lineage cuts: intermediate tables written to the cluster's shared checkpoint folder."""
+"""Written tables: lineage cuts in the shared checkpoint folder, and outputs published version by version."""
 
 from __future__ import annotations
 
+import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +28,40 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/jobscope/{name}-{uuid.uuid4().hex}"
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """A path and the file system that holds it, as Spark itself reaches it."""
+    context = spark.sparkContext
+    found = context._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(context._jsc.hadoopConfiguration())
+
+
+_PUBLISHED = ".published"
+
+
+def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Let `write` fill a new version folder under `path`, and make it the current one when it is complete.
+
+    Returns the version's folder. The switch is one empty marker file named after
+    the version: until it exists, `published` gives the version before. Older
+    versions stay, since a reader may still be at them.
+    """
+    version = f"{path}/{time.time_ns():020d}-{uuid.uuid4().hex}"
+    write(version)
+    marker, files = _hadoop_path(spark, version + _PUBLISHED)
+    files.createNewFile(marker)
+    return version
+
+
+def published(spark: SparkSession, path: str) -> str:
+    """The folder of the current version of what was published under `path`."""
+    folder, files = _hadoop_path(spark, path)
+    names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+    versions = [n.removesuffix(_PUBLISHED) for n in names if n.endswith(_PUBLISHED)]
+    if not versions:
+        raise FileNotFoundError(f"Nothing was published under {path}")
+    return f"{path}/{max(versions)}"
+
+
 def _write_scratch(df: DataFrame, name: str) -> str:
     """Write `df` as a Parquet table under the checkpoint folder; returns its path.
 
@@ -68,7 +104,6 @@ class ScratchTables:
 
     def drop(self, *names: str) -> None:
         """Delete tables that this object wrote. Nothing that still reads them may run later."""
-        context = self._spark.sparkContext
         for name in names:
-            path = context._jvm.org.apache.hadoop.fs.Path(self._paths.pop(name))
-            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+            path, files = _hadoop_path(self._spark, self._paths.pop(name))
+            files.delete(path, True)

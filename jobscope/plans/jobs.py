@@ -1,10 +1,9 @@
 """Batch jobs that write tables and reports: land, build, score, publish, refresh.
 
-Every output is replaced whole on each run (`mode("overwrite")`: Spark removes
-the old files before it commits the new ones, and uncommitted task output stays
-in a hidden staging folder, so a stopped run leaves no mix of old and new
-files). Outputs are pure functions of the raw tables, so a rerun after a stop
-rewrites the same content.
+Every output is a folder of versions (`jobscope.operators.publish`). A run writes a
+new version and switches to it when it is complete, so a run that stops leaves the
+output as it was. `published` gives the current version's folder. Outputs are pure
+functions of the raw tables, so a rerun after a stop writes the same content.
 
 Tables are written sorted by source order. Their own stored order (file name,
 then row position) therefore carries the tie-break order of the reports when
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobscope.operators import checkpoint_dir
+from jobscope.operators import checkpoint_dir, publish, published
 from jobscope.plans import reports, scores
 from jobscope.sources import (
     EXPOSURE_OBSERVED,
@@ -59,25 +58,26 @@ def default_output_dir(spark: SparkSession, tables_dir: str) -> str:
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Publish a table under `path`; returns the written rows."""
+    version = publish(df.sparkSession, path, df.write.parquet)
+    return df.sparkSession.read.schema(df.schema).parquet(version)
 
 
 def read_written_table(spark: SparkSession, path: str) -> DataFrame:
     """A table written by these jobs, with `_spine_ord` restored from its stored order."""
-    df = spark.read.parquet(path)
+    df = spark.read.parquet(published(spark, path))
     order = F.struct(F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("pos"))
     return df.withColumn("_spine_ord", order)
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = True) -> int:
-    """Write rows with a header, text exactly as it is; returns their number."""
+    """Publish rows under `path` with a header, text exactly as it is; returns their number."""
     written = Observation()
     out = df.coalesce(1) if single_file else df
-    (out.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
-        .option("header", True).option("quote", '"').option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .csv(path))
+    rows = (out.observe(written, F.count(F.lit(1)).alias("rows")).write
+            .option("header", True).option("quote", '"').option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    publish(df.sparkSession, path, rows.csv)
     return written.get["rows"]
 
 
@@ -129,9 +129,7 @@ def write_quality_table(spark: SparkSession, sources: SourceSet, out_dir: str) -
 def write_scored_table(spark: SparkSession, sources: SourceSet, out_dir: str) -> DataFrame:
     """Build the quality and scored tables and write both; returns the written scored rows."""
     quality = scores.quality_rows(spark, sources)
-    quality.orderBy("_ord").select(*scores.QUALITY_COLUMNS).write.mode("overwrite").parquet(
-        os.path.join(out_dir, QUALITY_TABLE)
-    )
+    write_table(quality.orderBy("_ord").select(*scores.QUALITY_COLUMNS), os.path.join(out_dir, QUALITY_TABLE))
     scored = scores.scored_rows(spark, sources, quality)
     ordered = scored.orderBy("_spine_ord").select(*scores.written_columns(sources))
     return write_table(ordered, os.path.join(out_dir, SCORED_TABLE))
@@ -263,4 +261,4 @@ def refresh_from_raw(spark: SparkSession, tables_dir: str, out_dir: str | None =
     scored = read_written_table(spark, os.path.join(out_dir, SCORED_TABLE))
     publish_reports_from(scored, out_dir)
     publish_charts_from(scored, out_dir)
-    return spark.read.parquet(os.path.join(out_dir, SCORED_TABLE))
+    return scored.drop("_spine_ord")

@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from jobscope.operators import published
+
 ORDER = "_ord"
 EXPOSURE_OBSERVED = "observed_exposure"
 EXPOSURE_RATED = "rated_exposure"
@@ -203,9 +205,9 @@ def load_landed_sources(spark: SparkSession, landed_dir: str, usable: Collection
         if name not in usable:
             return None, [f"{name}: not usable in this landing"]
         try:
-            df = spark.read.parquet(os.path.join(landed_dir, name))
-        except AnalysisException as exc:
-            return None, [f"{name}: not landed ({exc.getCondition()})"]
+            df = spark.read.parquet(published(spark, os.path.join(landed_dir, name)))
+        except FileNotFoundError as exc:
+            return None, [f"{name}: not landed ({exc})"]
         if ORDER not in df.columns:
             return None, [f"{name}: landed copy has no stored order"]
         return df.select(*[F.col(f.name) for f in spec.schema.fields], ORDER), []

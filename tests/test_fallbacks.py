@@ -89,3 +89,12 @@ def test_age_rows_and_ratios(spark):
     assert rows == {"A": (10.0, 20.0), "B": (None, 4.0), "C": (4.0, 0.0)}
     ratios = {r.occupation: r.age_ratio for r in prepare.age_ratio_by_title(cells).collect()}
     assert ratios == {"A": 2.0, "C": 0.0}
+
+
+def test_comparisons_without_an_optional_source(spark, data_root, scratch):
+    tables = variant(data_root, scratch, drop=("observed_exposure",))
+    rows = q.exposure_source_comparison(spark, tables).collect()
+    assert rows and all(r.observed_exposure is None and r.observed_risk is None for r in rows)
+    tables = variant(data_root, os.path.join(scratch, "other"), drop=("rated_exposure",))
+    joined = q.join_keep_left_columns(spark, tables)
+    assert joined.count() == q._sources(spark, tables).occupation_data.count() and joined.filter("dv_rating_beta is not null").isEmpty()

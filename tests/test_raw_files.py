@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zipfile
 
+from jobscope.operators import published
 from jobscope.plans import jobs, prepare, reports
 from jobscope.sources import SOURCES, landing
 from jobscope.sources.delimited import read_csv_source
@@ -117,7 +118,7 @@ def test_landing_folder_of_csv_files_and_workbooks(spark, scratch):
     assert values[1, "dv_rating_beta"] == values[1, "human_rating_beta"] == (None, None)
 
     assert jobs.workbook_cells(spark, scratch, f"{scratch}/out").count() == 5
-    assert [r.file for r in spark.read.option("header", True).csv(f"{scratch}/out/unreadable_workbooks").collect()] == ["age_cells_1.xlsx"]
+    assert [r.file for r in spark.read.option("header", True).csv(published(spark, f"{scratch}/out/unreadable_workbooks")).collect()] == ["age_cells_1.xlsx"]
 
     tables = landing.tables_from_files(spark.read.parquet(f"{scratch}/raw_files.parquet"))
     assert set(tables) == {"rated_exposure", "job_zones"}
@@ -139,3 +140,18 @@ def test_major_group_profile(spark):
     assert tuple(found["11"])[1:5] == ("Management", 2, 40.0, 20.0) and found["11"].trapped_share == 0.75
     assert abs(found["11"].quality_index - 0.5) < 1e-12 and found["35"].title is None
     assert found["00"].employment == 100.0 and found["00"].trapped_share == 0.3 and found["35"].occupations == 1
+
+
+def test_cells_with_an_empty_value(spark, scratch):
+    # A made-up workbook whose cells hold an empty value element, as text and as a number.
+    path = os.path.join(scratch, "empty.xlsx")
+    write_xlsx(path, [{(0, 0): "title", (0, 1): 3, (1, 0): "x"}])
+    with zipfile.ZipFile(path) as zf:
+        parts = {n: zf.read(n).decode() for n in zf.namelist()}
+    sheet = "xl/worksheets/sheet1.xml"
+    parts[sheet] = parts[sheet].replace("</sheetData>", '<row r="3"><c r="A3" t="s"><v/></c><c r="B3"><v></v></c><c r="C3"><v>7</v></c></row></sheetData>')
+    with zipfile.ZipFile(path, "w") as zf:
+        for name, xml in parts.items():
+            zf.writestr(name, xml)
+    got = {(r.row_idx, r.col_idx): r.value for r in read_workbook_cells(spark, scratch).collect()}
+    assert got == {(0, 0): "title", (0, 1): "3", (1, 0): "x", (2, 2): "7"}
