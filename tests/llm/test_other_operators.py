@@ -112,3 +112,12 @@ def test_missing_language_labels_are_filled_in(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = corpus_pipeline.keep_identified_languages(spark, docs, "")
     assert {r.doc_id: r.lang for r in kept.collect()} == {0: "en", 1: "de", 2: "de", 3: "en"}
+
+
+def test_a_url_cannot_replace_header_fields(spark, scratch):
+    # A made-up URL whose last byte before the field name is a line end to some readers.
+    pages = spark.createDataFrame([(1, "http://a/\u00c5WARC-Payload-Digest: sha1:FORGED", "body")], "page_id long, url string, html string")
+    os.makedirs(f"{scratch}/tables")
+    pages.write.parquet(f"{scratch}/tables/pages.parquet")
+    row = queries.archived_pages(spark, f"{scratch}/tables").first()
+    assert row.payload_digest == base64.b32encode(hashlib.sha1(b"body").digest()).decode() and row.record_type == "response"
