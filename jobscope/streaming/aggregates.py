@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jobscope import config
-from jobscope.functions import base_code
+from jobscope.functions import base_code, exact_sum
 from jobscope.sources import SOURCES
 
 OTHER_ELEMENT = "_other"
@@ -59,7 +59,7 @@ def run_context_matrix_stream(
     totals = (
         rows.select(base_code("soc_code").alias("soc"), element.alias("element"), "data_value")
         .groupBy("soc", "element")
-        .agg(F.sum("data_value").alias("total"), F.count(F.lit(1)).alias("n"))
+        .agg(exact_sum("data_value").alias("total"), F.count(F.lit(1)).alias("n"))
     )
     writer = totals.writeStream.outputMode("update").foreachBatch(_batch_writer(sink)).option(
         "checkpointLocation", checkpoint
@@ -92,7 +92,7 @@ def run_observed_exposure_stream(
     totals = (
         rows.select(base_code("occ_code").alias("soc"), "observed_exposure")
         .groupBy("soc")
-        .agg(F.sum("observed_exposure").alias("total"), F.count("observed_exposure").alias("n"))
+        .agg(exact_sum("observed_exposure").alias("total"), F.count("observed_exposure").alias("n"))
     )
     writer = totals.writeStream.outputMode("update").foreachBatch(_batch_writer(sink)).option(
         "checkpointLocation", checkpoint
