@@ -4,7 +4,7 @@ Order-sensitive operators take an explicit ordering column, since Spark rows
 have no intrinsic order; readers attach one (see `jobscope.sources`).
 """
 
-from jobscope.operators.matching import first_containment_match
+from jobscope.operators.matching import first_containment_match, left_fanout
 from jobscope.operators.ordering import (
     first_non_null_per_key,
     first_row_per_key,
@@ -23,6 +23,7 @@ __all__ = [
     "first_non_null_per_key",
     "first_row_per_key",
     "keyed_lookup",
+    "left_fanout",
     "materialize",
     "median_stats",
     "nearest_profiles",

@@ -1,5 +1,6 @@
-"""Substring (containment) matching between two sets of titles by equality joins.
+"""Joins that Spark has no single operator for: fan-out of many rows a key, and substring matches between titles.
 
+Substring (containment) matching goes by equality joins.
 A key that contains a query has the query among its substrings, and a key inside
 a query is one of the query's substrings. So each side's substrings, of the
 lengths that occur on the other side, are looked up there. Keys are first reduced
@@ -13,6 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def left_fanout(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """The left join of `left` and `right` on `key`, for a `right` that may hold very many rows of one key.
+
+    In a left join Spark can neither broadcast the left side nor split a frequent
+    key of the right one. So rows with a match come from an inner join, where it
+    can do both, and the others from an anti join. `right` is read twice; pass a written table.
+    """
+    alone = left.join(right.select(key).distinct(), key, "left_anti")
+    return left.join(right, key).unionByName(alone, allowMissingColumns=True)
+
+
 def _substrings(text: str, lengths: Column) -> Column:
     """All distinct substrings of a text column whose length is among `lengths`."""
     n = F.length(text)

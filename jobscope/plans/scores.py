@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from jobscope import config
 from jobscope.config import DEFAULT_WEIGHTS, IndexWeights
 from jobscope.functions import minmax, minmax_or_neutral, normalize_title, row_mean, weighted_sum
-from jobscope.operators import first_containment_match, first_row_per_key, materialize, median_stats, table_stats
+from jobscope.operators import first_containment_match, first_row_per_key, left_fanout, materialize, median_stats, table_stats
 from jobscope.plans import prepare
 from jobscope.sources import EXPOSURE_OBSERVED, SourceSet
 
@@ -51,13 +51,9 @@ def physical_population(spark: SparkSession, sources: SourceSet, context: DataFr
     """Context rows joined to task shares and to every strength rating of their code,
     with `physical_sustainability` scaled over that fanned-out population."""
     tasks = prepare.task_composition(sources.work_activities)
-    strength = prepare.dynamic_strength(spark, sources.abilities)
-    rows = materialize(
-        context.select("soc", "physical_toll", "autonomy")
-        .join(tasks, "soc", "left")
-        .join(strength, "soc", "left"),
-        "physical",
-    )
+    strength = materialize(prepare.dynamic_strength(spark, sources.abilities), "strength")
+    codes = context.select("soc", "physical_toll", "autonomy").join(tasks, "soc", "left")
+    rows = materialize(left_fanout(codes, strength, "soc"), "physical")
     st = table_stats(
         rows,
         lo_t=F.min("physical_toll"), hi_t=F.max("physical_toll"),
@@ -96,8 +92,7 @@ def feature_table(spark: SparkSession, sources: SourceSet, population: DataFrame
         "task_ratio", "strength", "_strength_ord",
     )
     joined = (
-        spine.join(wages, "soc", "left")
-        .join(physical, "soc", "left")
+        left_fanout(spine.join(wages, "soc", "left"), physical, "soc")
         .join(career.select("soc", "job_zone", "career_investment", "_zone_ord"), "soc", "left")
     )
     return joined.select(

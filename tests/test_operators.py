@@ -13,6 +13,7 @@ from jobscope.operators import (
     first_non_null_per_key,
     first_row_per_key,
     keyed_lookup,
+    left_fanout,
     with_global_position,
 )
 
@@ -115,3 +116,11 @@ def test_containment_without_usable_keys_keeps_types(spark):
     out = first_containment_match(queries, "c", keys, "key", "value", "position")
     assert out.schema.simpleString() == "struct<c:string,key:string,value:double>"
     assert out.collect() == []
+
+
+def test_left_fanout_is_a_left_join(spark):
+    left = spark.createDataFrame([("a", 1), ("b", 2), ("b", 3), (None, 4), ("c", 5)], "k string, v int")
+    right = spark.createDataFrame([("a", i) for i in range(50)] + [("b", 7), ("b", None), (None, 9), ("d", 8)], "k string, w int")
+    got, plain = left_fanout(left, right, "k"), left.join(right, "k", "left")
+    assert got.columns == plain.columns
+    assert sorted(map(str, got.collect())) == sorted(map(str, plain.collect()))
