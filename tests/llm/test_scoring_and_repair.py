@@ -98,6 +98,20 @@ def test_pair_model_prefers_known_sequences(spark):
     assert {r.n_known for r in lm_scoring.score_documents(docs, F.lit(False)).collect()} == {0}
 
 
+@pytest.mark.parametrize("head, room", [(40, 60), (5, 400), (1000, 30), (0, 0)])
+def test_scores_do_not_depend_on_the_size_of_the_filter(documents, monkeypatch, head, room):
+    def scores():
+        found = lm_scoring.score_documents(documents, F.col("doc_id") % 3 > 0).collect()
+        return sorted((r.doc_id or -1, r.n_tokens, r.n_known, round(r.base_score, 6), r.score) for r in found)
+
+    whole = scores()
+    monkeypatch.setattr(lm_scoring, "HEAD_WORDS", head)
+    monkeypatch.setattr(lm_scoring, "MEMBERSHIPS", room)
+    cut = scores()
+    assert [r[:4] for r in cut] == [r[:4] for r in whole]
+    assert [r[4] for r in cut] == pytest.approx([r[4] for r in whole], rel=1e-9)
+
+
 def test_filter_holds_counts_to_a_factor_of_two(spark):
     rng = np.random.default_rng(3)
     grams, n = rng.integers(-2**63, 2**63, 5000), rng.zipf(1.5, 5000).clip(1, 10**6)
