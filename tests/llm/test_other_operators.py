@@ -114,6 +114,19 @@ def test_missing_language_labels_are_filled_in(spark):
     assert {r.doc_id: r.lang for r in kept.collect()} == {0: "en", 1: "de", 2: "de", 3: "en"}
 
 
+def test_texts_in_no_known_language_are_dropped(spark, odd):
+    import corpus_pipeline
+
+    # Made-up texts: two in languages that the table lacks, one of random letters, and two in known ones.
+    texts = ["Это обычный русский текст о погоде и природе в нашем городе", "Tämä on tavallinen suomenkielinen teksti säästä ja luonnosta",
+             "xkqz vvbn qwrt zzxcv pplk mnbv qqwx jjkh", "The weather in our town is fine today and the children are playing",
+             "Das Wetter in unserer Stadt ist heute schön und die Kinder spielen"]
+    docs = spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text", "lang")
+    added = spark.createDataFrame([(-i, t, None) for i, t in enumerate(texts, 1)], docs.schema)
+    kept = corpus_pipeline.keep_identified_languages(spark, docs.unionByName(added), "").filter("doc_id < 0")
+    assert {r.doc_id: r.lang for r in corpus_pipeline.encode(spark, kept, "").collect()} == {-4: "en", -5: "de"}
+
+
 def test_a_url_cannot_replace_header_fields(spark, scratch):
     # A made-up URL whose last byte before the field name is a line end to some readers.
     pages = spark.createDataFrame([(1, "http://a/\u00c5WARC-Payload-Digest: sha1:FORGED", "body")], "page_id long, url string, html string")
