@@ -112,6 +112,33 @@ def test_scores_do_not_depend_on_the_size_of_the_filter(documents, monkeypatch,
     assert [r[4] for r in cut] == pytest.approx([r[4] for r in whole], rel=1e-9)
 
 
+def test_pair_scores_match_python(documents):
+    rows = documents.collect()
+    tokens = [[None, *(r.text or "").encode().lower().split(), None] for r in rows]
+    learned = [t for r, t in zip(rows, tokens) if r.doc_id is not None and r.doc_id % 3]
+    words, pairs = Counter(w for t in learned for w in t[1:]), Counter(p for t in learned for p in zip(t, t[1:]))
+    total = sum(words.values()) + len(words) + 1
+
+    def middle(n):
+        return (3 * 2 ** (n.bit_length() - 1) - 1) / 2 if n else 0
+
+    def score(text):
+        return sum(math.log10((middle(pairs[a, b]) + 100 * (middle(words[b]) + 1) / total) / (max(middle(words[a]), middle(pairs[a, b])) + 100))
+                   for a, b in zip(text, text[1:]))
+
+    found = lm_scoring.score_documents(documents, F.col("doc_id") % 3 > 0).collect()
+    want = sorted((r.doc_id or -1, score(t)) for r, t in zip(rows, tokens))
+    assert np.array(sorted((r.doc_id or -1, r.score) for r in found)) == pytest.approx(np.array(want), rel=1e-9)
+
+
+def test_pairs_that_one_text_holds_once_are_not_stored(spark):
+    docs = spark.createDataFrame([(1, "a b c"), (1, "x y x y"), (0, "b c"), (0, "c q")], "learned int, text string")
+    found = lm_scoring.ngram_counts(docs, F.col("learned") == 1, "text").collect()
+    # "x y" occurs twice; "b c" and the end behind "c" occur in other texts as well.
+    assert sorted(r.n for r in found if r.words == 2) == [1, 1, 2]
+    assert sorted(r.n for r in found if r.words == 1) == [1, 1, 1, 2, 2, 2]
+
+
 def test_filter_holds_counts_to_a_factor_of_two(spark):
     rng = np.random.default_rng(3)
     grams, n = rng.integers(-2**63, 2**63, 5000), rng.zipf(1.5, 5000).clip(1, 10**6)
