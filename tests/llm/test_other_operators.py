@@ -114,6 +114,15 @@ def test_missing_language_labels_are_filled_in(spark):
     assert {r.doc_id: r.lang for r in kept.collect()} == {0: "en", 1: "de", 2: "de", 3: "en"}
 
 
+def test_each_text_is_identified_once(spark, capsys):
+    import corpus_pipeline
+
+    rows = [(0, "the cat and the dog are asleep", "en"), (1, "der Hund und die Katze schlafen", "de")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    corpus_pipeline.keep_identified_languages(spark, docs, "").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_texts_in_no_known_language_are_dropped(spark, odd):
     import corpus_pipeline
 
