@@ -14,6 +14,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -139,6 +140,24 @@ def test_pairs_that_one_text_holds_once_are_not_stored(spark):
     assert sorted(r.n for r in found if r.words == 1) == [1, 1, 1, 2, 2, 2]
 
 
+def test_counts_leave_a_task_in_small_parts(monkeypatch):
+    monkeypatch.setattr(lm_scoring, "COUNTS_AT_ONCE", 10)
+    texts = pa.RecordBatch.from_arrays([pa.array([b"a b c d e f g h i j k l", b"a b", None])], ["text"])
+    parts = list(lm_scoring.block_counts([texts]))
+    assert max(len(p) for p in parts) == 10
+    assert sum(sum(p.column("n").to_pylist()) for p in parts) == 2 * (13 + 3 + 1)
+
+
+def test_texts_are_scored_a_few_at_a_time(documents, monkeypatch, capsys):
+    written, materialize = {}, lm_scoring.materialize
+    monkeypatch.setattr(lm_scoring, "materialize", lambda df, name: materialize(written.setdefault(name, df), name))
+    lm_scoring.score_documents(documents, F.col("doc_id") % 3 > 0)
+    written["scored"].explain()
+    # A function of columns would return the word lists of a whole batch of texts at once.
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "ArrowEvalPython" not in plan
+
+
 def test_filter_holds_counts_to_a_factor_of_two(spark):
     rng = np.random.default_rng(3)
     grams, n = rng.integers(-2**63, 2**63, 5000), rng.zipf(1.5, 5000).clip(1, 10**6)
