@@ -67,8 +67,9 @@ def tables_from_files(files: DataFrame) -> dict[str, tuple[DataFrame, list[str]]
     """Every source that has readable files: its table, and the columns it must have but lacks."""
     records, (cells, _) = csv_records(files), workbook_cells(files)
     of_source = cells.withColumn("source", source_of(F.col("file"))).filter("source is not null")
+    first_rows = materialize(of_source.filter("row_idx = 0"), "first_rows")
     headers = records.select("source", F.explode(F.map_keys("fields")).alias("header"), F.lit("csv").alias("kind")).unionByName(
-        of_source.filter("sheet = 0 and row_idx = 0").select("source", F.col("value").alias("header"), F.lit("xlsx").alias("kind")))
+        first_rows.filter("sheet = 0").select("source", F.col("value").alias("header"), F.lit("xlsx").alias("kind")))
     # One row per source and column name.
     found = {(r.source, r.kind, r.header) for r in headers.distinct().collect()}
     out = {}
@@ -76,12 +77,14 @@ def tables_from_files(files: DataFrame) -> dict[str, tuple[DataFrame, list[str]]
         kinds = {kind for source, kind, _ in found if source == name}
         if not kinds:
             continue
-        own = of_source.filter(F.col("source") == name)
+        # The file name filter says nothing new, but lets the scan skip what other sources have written.
+        own, own_first_rows = (df.filter((F.col("source") == name) & F.col("file").startswith(name)) for df in (of_source, first_rows))
         if name == "age_cells":
             order = F.struct("file", F.col("row_idx").cast("long").alias("pos")).alias(ORDER)
             out[name] = own.select(*[f.name for f in spec.schema.fields], order), []
             continue
-        parts = [typed_records(records, spec) if kind == "csv" else sheet_table(own, spec, {}) for kind in sorted(kinds)]
+        parts = [typed_records(records, spec) if kind == "csv" else sheet_table(own, spec, {}, first_rows=own_first_rows)
+                 for kind in sorted(kinds)]
         table = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         present = {header for source, _, header in found if source == name}
         out[name] = table, [f"{name}: missing column {c}" for c in spec.reads if c not in present]

@@ -130,6 +130,27 @@ def test_landing_folder_of_csv_files_and_workbooks(spark, scratch):
         ("35-2011.00", 3), ("47-2181.00", None)]
 
 
+def test_cells_of_a_landed_sheet_are_shuffled_once(spark, scratch):
+    # A made-up workbook that lies in the folder twice, and one of another source.
+    files = []
+    for name, copies in (("job_zones", 2), ("work_context", 1)):
+        grid = {(0, 0): "soc_code", (0, 1): "job_zone"} | {(r, 0): f"{r * 7919 % 10007}-{r}" for r in range(1, 3000)} | {(r, 1): r % 5 for r in range(2, 3000)}
+        write_xlsx(os.path.join(scratch, name), [grid])
+        with open(os.path.join(scratch, name), "rb") as f:
+            files += [(f"{name}_1.xlsx", bytearray(f.read()))] * copies
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")  # less than the cells take, more than their first rows do
+    try:
+        zones, _ = landing.tables_from_files(spark.createDataFrame(files, "file string, content binary"))["job_zones"]
+        plan = zones._jdf.queryExecution().executedPlan().toString()
+        rows = {r["_ord"].pos: (r.soc_code, r.job_zone) for r in zones.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("Exchange hashpartitioning") == 1 and "StringStartsWith(file,job_zones)" in plan
+    assert zones.count() == 2999
+    assert rows == {r: (f"{r * 7919 % 10007}-{r}", r % 5 if r > 1 else None) for r in range(1, 3000)}
+
+
 def test_major_group_profile(spark):
     scored = spark.createDataFrame(
         [("11-1011", 10.0, 20.0, 0.8, 0.1, 0.2), ("11-1021", 30.0, None, 0.4, 0.1, 0.6), ("35-2011", 60.0, 10.0, 0.2, 0.9, 0.8),
