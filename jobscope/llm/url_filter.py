op4_url_filters: take the share of each letter in a URL once

Symptom: Describing the URLs was the slowest step left in judging them.
Evidence: Of 8.5 CPU seconds over 0.14 GB, 6.7 were spent in the JVM, most of them on the features. The entropy went through the whole URL twice for every different letter, since its formula names the letter's share twice.
Fix: The shares are an array of their own, which the entropy then adds up in the same order. The values are the same to the last digit.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 238 -> 232 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.01 GB, longest task 2 -> 4 s, peak JVM execution memory of a task 67 -> 101 MB; at 6 GB of input CPU 525 -> 314 s, shuffle 0.06 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.06 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 67 -> 101 MB; with hot keys, at 0.6 GB of input CPU 234 -> 201 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.01 GB, longest task 2 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -65,10 +65,8 @@ def _lexical(urls: DataFrame) -> DataFrame:
     n = F.greatest(F.length("url"), F.lit(1))
     text = F.col("url")
 
-    def spread(total: Column, letter: Column) -> Column:
-        share = (F.length(text) - F.length(F.replace(text, letter, F.lit("")))) / n
-        return total - share * F.log2(share)
-
+    letters = F.array_remove(F.array_distinct(F.split("url", "")), "")
+    shares = F.transform(letters, lambda c: (F.length(text) - F.length(F.replace(text, c, F.lit("")))) / n)
     query = F.regexp_extract("url", r"\?([^#]*)", 1)
     return urls.select(
         "*",
@@ -79,8 +77,7 @@ def _lexical(urls: DataFrame) -> DataFrame:
         F.size(F.filter(F.split("path", "/"), lambda p: p != "")).cast("double").alias("path_depth"),
         F.length("path").cast("double").alias("path_chars"),
         ((F.length("url") - F.length(F.translate("url", "0123456789", ""))) / n).alias("digit_share"),
-        F.aggregate(F.array_distinct(F.split("url", "")), F.lit(0.0),
-                    lambda s, c: F.when(c == "", s).otherwise(spread(s, c))).alias("entropy"),
+        F.aggregate(shares, F.lit(0.0), lambda total, share: total - share * F.log2(share)).alias("entropy"),
         F.when(query == "", 0).otherwise(F.size(F.split(query, "&"))).cast("double").alias("parameters"),
         F.substring_index("host", ".", -1).alias("suffix"),
         F.get(F.split("path", "/"), F.lit(1)).alias("first_part"),

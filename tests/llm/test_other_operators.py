@@ -51,6 +51,13 @@ def test_each_url_is_read_once(spark):
     assert reads.value == len(urls)
 
 
+def test_entropy_takes_the_share_of_a_letter_once(spark):
+    texts = {"": 0.0, "aaaa": 0.0, "abab": 1.0, "é😀é😀": 1.0, "abcd": 2.0}
+    found = url_filter._lexical(spark.createDataFrame([(t, "", "") for t in texts], "url string, host string, path string"))
+    assert {r.url: r.entropy for r in found.collect()} == texts
+    assert found.select("entropy")._jdf.queryExecution().optimizedPlan().toString().count("replace(url") == 1
+
+
 def test_archive_round_trip(spark, scratch):
     # Made-up pages: equal, empty and missing bodies, and a URL with a line break.
     rows = [(3, "http://a/", "<p>é</p>"), (1, "http://b/\r\nX: 1", "<p>é</p>"), (2, None, ""), (5, "http://c/", None), (4, "http://d/", "other")]
